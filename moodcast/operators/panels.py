@@ -173,6 +173,18 @@ def map_points(rows: DataFrame, bbox: tuple[float, float, float, float] | None =
                          color.alias("color"))
 
 
+def approx_median_by_city(rows: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per city: row count and an approximate median CDI from a mergeable quantile sketch.
+
+    The sketch is bounded per task and merges map-side, so a city holding a
+    large share of the rows never gathers its values in one place; the
+    returned value's rank is within rows / accuracy of the middle.
+    """
+    return rows.groupBy("city").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.percentile_approx("depression_index", 0.5, accuracy).alias("median_index"))
+
+
 def category_transitions(combined: DataFrame) -> DataFrame:
     """Per city, counts of day-to-day mood category changes (consecutive days only)."""
     rows = combined.where(F.col("mood_category").isNotNull())

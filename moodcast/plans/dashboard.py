@@ -72,6 +72,11 @@ def mood_category_transitions(spark: SparkSession, root: str) -> DataFrame:
     return panels.category_transitions(combined_from_tables(spark, root))
 
 
+def approx_median_index_by_city(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate median CDI per city; rank error at most rows / accuracy."""
+    return panels.approx_median_by_city(_panel(spark, root), accuracy)
+
+
 def pearson_table(spark: SparkSession, root: str) -> DataFrame:
     """Correlation of CDI with each weather and mood measure, with p-values and stars."""
     out = stats.pearson(combined_from_tables(spark, root))
