@@ -11,7 +11,13 @@ HERE = Path(__file__).parent
 
 
 def reference_sql(name: str) -> str:
-    return (HERE / f"{name}.sql").read_text()
+    """The statement for ``name``; ``{{other}}`` stands for another statement's text."""
+    text = (HERE / f"{name}.sql").read_text()
+    for other in available():
+        marker = "{{" + other + "}}"
+        if marker in text:
+            text = text.replace(marker, reference_sql(other).rstrip().rstrip(";"))
+    return text
 
 
 def available() -> list[str]:
