@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,7 +92,12 @@ def read_layer(spark: SparkSession, root: str, ds: Dataset, dates: Sequence[date
     elif ds is RAW_WEATHER:
         df = spark.read.schema(STORED_WEATHER).json(path)
     else:
-        df = spark.read.parquet(path)
+        try:
+            df = spark.read.parquet(path)
+        except AnalysisException as exc:
+            if "UNABLE_TO_INFER_SCHEMA" in str(exc):
+                return None  # the folder holds no data files yet: only empty writes happened
+            raise
     if dates is not None:
         df = df.where(F.col(ds.date_column).isin([F.lit(str(d)).cast("date") for d in dates]))
     return df
