@@ -20,14 +20,14 @@ def distinct_entries(entries: DataFrame, columns: list[str] | None = None) -> Da
     """One row per (file_path, position), with region and fetch date path-first.
 
     Rows equal in (file_path, position) are identical copies, so a hash
-    ``distinct`` over the pruned columns removes them without the sort a
-    ``first()`` aggregate would need. Hash-partitioning by ``file_path``
-    keeps each chart in one task: the distinct needs no second exchange and
-    a per-chart aggregate after it combines map-side to about one row per chart.
+    ``distinct`` over the pruned columns removes them: copies collapse in
+    each task before the exchange (however many times a file was landed),
+    and the exchange hashes on every column, so even one very large chart
+    file spreads over many tasks. No sort is needed, unlike ``first()``.
     """
     wanted = ["file_path", "position"] + [c for c in (columns or entries.columns)
                                           if c not in ("file_path", "position")]
-    keyed = entries.select(*wanted).repartition("file_path").distinct()
+    keyed = entries.select(*wanted).distinct()
     if "region" in wanted:
         keyed = keyed.withColumn("region", F.coalesce(C.path_stem("file_path"), F.col("region")))
     if "fetch_date" in wanted:

@@ -89,7 +89,7 @@ def upsert_serving(spark: SparkSession, new_docs: DataFrame, serving_path: str,
         merged = kept.select(*staged.columns).unionByName(staged)
     merged_path = f"{stage_dir}/merged"
     merged.write.mode("overwrite").parquet(merged_path)
-    (spark.read.parquet(merged_path).repartition("date").write.mode("overwrite")
+    (spark.read.parquet(merged_path).hint("rebalance", "date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(serving_path))
     return spark.read.parquet(serving_path)
 

@@ -70,10 +70,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def write_layer(df: DataFrame, root: str, ds: Dataset, max_records_per_file: int = 1_000_000) -> None:
     """Replace only the partitions present in ``df``; other dates stay as they are.
 
-    Rows are clustered by the partition columns first, so each date is
-    written by few tasks instead of every task writing a small file.
+    The rebalance hint clusters rows by the partition columns, so each date
+    is written by few tasks instead of every task writing a small file, and
+    adaptive execution splits a large date over several tasks.
     """
-    clustered = df.repartition(*ds.partitions)
+    clustered = df.hint("rebalance", *ds.partitions)
     writer = (clustered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .option("maxRecordsPerFile", max_records_per_file).partitionBy(*ds.partitions))
     if ds.fmt == "json":
@@ -106,12 +107,12 @@ def read_layer(spark: SparkSession, root: str, ds: Dataset, dates: Sequence[date
 def nest_charts(entries: DataFrame) -> DataFrame:
     """Chart entry rows to one chart document per landed file, tracks by position.
 
-    Identical copies are dropped first; partitioning by ``file_path`` keeps
-    each chart in one task, so nesting adds no exchange.
+    Identical copies collapse map-side in the ``distinct`` before any
+    exchange; one landed file is one document, as it was when it landed.
     """
     envelope = ["source", "file_path", "region", "fetch_date", "fetched_at", "country_name", "weather_mood"]
     track_fields = [f.name for f in STORED_TRACK.fields]
-    rows = entries.select(*envelope, *[c for c in track_fields]).repartition("file_path").distinct()
+    rows = entries.select(*envelope, *[c for c in track_fields]).distinct()
     docs = rows.groupBy(*envelope).agg(
         F.sort_array(F.collect_list(F.struct(*track_fields))).alias("tracks"))
     return docs.select(
