@@ -4,7 +4,7 @@ Layout under a lake root (any Hadoop URI)::
 
     raw/charts/source=<s>/fetch_day=<d>/        chart documents, JSON lines
     raw/weather/fetch_day=<d>/                  weather documents, JSON lines
-    raw/payloads/source=<s>/fetch_date=<d>/     landed API responses, Parquet
+    raw/payloads/fetch_date=<d>/                landed API responses, Parquet
     formatted/charts/source=<s>/fetch_date=<d>/ formatted tracks, Parquet
     formatted/weather/fetch_date=<d>/           formatted weather days, Parquet
     combined/date=<d>/                          scored city-days, Parquet
@@ -41,7 +41,7 @@ class Dataset:
 
 RAW_CHARTS = Dataset("raw", "charts", "json", ["source", "fetch_day"], "fetch_day")
 RAW_WEATHER = Dataset("raw", "weather", "json", ["fetch_day"], "fetch_day")
-RAW_PAYLOADS = Dataset("raw", "payloads", "parquet", ["source", "fetch_date"], "fetch_date")
+RAW_PAYLOADS = Dataset("raw", "payloads", "parquet", ["fetch_date"], "fetch_date")
 FORMATTED_CHARTS = Dataset("formatted", "charts", "parquet", ["source", "fetch_date"], "fetch_date")
 FORMATTED_WEATHER = Dataset("formatted", "weather", "parquet", ["fetch_date"], "fetch_date")
 COMBINED = Dataset("combined", "combined", "parquet", ["date"], "date")
