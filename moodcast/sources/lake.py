@@ -138,6 +138,18 @@ def weather_for_landing(docs: DataFrame) -> DataFrame:
     return docs.withColumn("fetch_day", C.text_date("fetch_date"))
 
 
+def union_days(frames: Sequence[DataFrame]) -> DataFrame:
+    """Stack daily tables by column name, keeping duplicates; columns missing in one are null.
+
+    Within one lake a single dated scan is cheaper; this is for combining
+    tables from different stores or runs.
+    """
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def lake_manifest(spark: SparkSession, prefix: str) -> DataFrame:
     """Every stored object under ``prefix`` with its size (file contents are not read)."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(prefix)
