@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from moodcast.functions import columns as C
 from moodcast.operators import charts, combine, weather
-from moodcast.sources import tables
+from moodcast.session import new_work_dir
+from moodcast.sources import lake, tables
 
 
 def combined_from_tables(spark: SparkSession, root: str, source: str = "lastfm",
@@ -21,9 +22,22 @@ def combined_from_tables(spark: SparkSession, root: str, source: str = "lastfm",
 
 
 def city_mood_daily(spark: SparkSession, root: str, source: str = "lastfm",
-                    run_date: date | str | None = None) -> DataFrame:
-    """Flagship: every city-day scored with the City Depression Index."""
-    return combined_from_tables(spark, root, source, run_date)
+                    run_date: date | str | None = None, lake_root: str | None = None) -> DataFrame:
+    """Flagship: every city-day scored with the City Depression Index.
+
+    Writes the combined table partitioned by date (rewriting a date replaces
+    only that date) and a per-date row-count report next to it, then
+    returns the rows written.
+    """
+    lake_root = lake_root or new_work_dir(spark, "lake")
+    lake.write_layer(combined_from_tables(spark, root, source, run_date), lake_root, lake.COMBINED)
+    written = lake.read_layer(spark, lake_root, lake.COMBINED)
+    if written is None:
+        return combined_from_tables(spark, root, source, run_date).limit(0)
+    report = written.groupBy("date").agg(F.count(F.lit(1)).alias("rows"))
+    report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(
+        f"{lake_root.rstrip('/')}/reports/combined_rows")
+    return written.select(*combine.COMBINED_COLUMNS)
 
 
 def city_mood_daily_neutral(spark: SparkSession, root: str, source: str = "lastfm",

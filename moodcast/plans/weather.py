@@ -4,13 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodcast.functions.schemas import WEATHER
 from moodcast.operators import weather
-from moodcast.sources import tables
+from moodcast.plans import lake_jobs
+from moodcast.plans.lake_jobs import read_back
+from moodcast.session import new_work_dir
+from moodcast.sources import lake, tables
 
 
-def format_weather(spark: SparkSession, root: str) -> DataFrame:
-    """One row per city, fetch date and forecast day of each document's newest version."""
-    return weather.format_weather(tables.weather_docs(spark, root))
+FORMATTED_WEATHER_COLUMNS = ["city", "country", "region", "lat", "lon", "fetch_date", "weather_date", *WEATHER]
+
+
+def format_weather(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Land raw weather documents, flatten the newest version of each and write the formatted layer.
+
+    Raw documents are read back with the declared superset schema; the
+    formatted layer is partitioned by fetch date. Returns what was written.
+    """
+    lake_root = lake_root or new_work_dir(spark, "lake")
+    lake_jobs.land_weather(spark, root, lake_root)
+    lake_jobs.format_weather_layer(spark, lake_root)
+    return read_back(spark, lake_root, lake.FORMATTED_WEATHER, FORMATTED_WEATHER_COLUMNS,
+                     lambda: weather.format_weather(tables.weather_docs(spark, root)))
 
 
 def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:

@@ -5,8 +5,10 @@ Layout under a lake root (any Hadoop URI)::
     raw/charts/source=<s>/fetch_day=<d>/        chart documents, JSON lines
     raw/weather/fetch_day=<d>/                  weather documents, JSON lines
     raw/payloads/fetch_date=<d>/                landed API responses, Parquet
+    raw/quarantine/fetch_date=<d>/              undecodable responses with a reason, Parquet
     formatted/charts/source=<s>/fetch_date=<d>/ formatted tracks, Parquet
     formatted/weather/fetch_date=<d>/           formatted weather days, Parquet
+    formatted/charts_neutral/fetch_date=<d>/    tracks under the neutral cleaning, Parquet
     combined/date=<d>/                          scored city-days, Parquet
 
 Every writer replaces only the date partitions present in its input
@@ -44,6 +46,8 @@ RAW_WEATHER = Dataset("raw", "weather", "json", ["fetch_day"], "fetch_day")
 RAW_PAYLOADS = Dataset("raw", "payloads", "parquet", ["fetch_date"], "fetch_date")
 FORMATTED_CHARTS = Dataset("formatted", "charts", "parquet", ["source", "fetch_date"], "fetch_date")
 FORMATTED_WEATHER = Dataset("formatted", "weather", "parquet", ["fetch_date"], "fetch_date")
+FORMATTED_NEUTRAL = Dataset("formatted", "charts_neutral", "parquet", ["fetch_date"], "fetch_date")
+QUARANTINE = Dataset("raw", "quarantine", "parquet", ["fetch_date"], "fetch_date")
 COMBINED = Dataset("combined", "combined", "parquet", ["date"], "date")
 
 ALL_DATASETS = [RAW_CHARTS, RAW_WEATHER, RAW_PAYLOADS, FORMATTED_CHARTS, FORMATTED_WEATHER, COMBINED]
@@ -99,6 +103,7 @@ def read_layer(spark: SparkSession, root: str, ds: Dataset, dates: Sequence[date
             if "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return None  # the folder holds no data files yet: only empty writes happened
             raise
+    df = df.withColumn(ds.date_column, F.col(ds.date_column).cast("date"))
     if dates is not None:
         df = df.where(F.col(ds.date_column).isin([F.lit(str(d)).cast("date") for d in dates]))
     return df

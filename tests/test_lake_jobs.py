@@ -79,3 +79,21 @@ def test_raw_round_trip_restores_entries(spark, sf001, scratch_dir):
     a = charts.format_charts(back).toPandas()
     b = charts.format_charts(tables.chart_entries(spark, sf001)).toPandas()
     assert_frames_match(a, b, ["source", "region", "fetch_date", "position"])
+
+
+def test_ingested_documents_feed_the_formatters(spark, sf001, scratch_dir):
+    from moodcast.plans import ingest
+
+    top = ingest.ingest_top_tracks(spark, sf001, lake_root=scratch_dir).count()
+    playlist = ingest.ingest_playlist_charts(spark, sf001, lake_root=scratch_dir).count()
+    forecast = ingest.ingest_weather_forecast(spark, sf001, lake_root=scratch_dir)
+    lake_jobs.format_dates(spark, scratch_dir)
+    formatted = lake.read_layer(spark, scratch_dir, lake.FORMATTED_CHARTS)
+    per_source = {r.source: r["count"] for r in formatted.groupBy("source").count().collect()}
+    assert per_source["spotify"] == playlist
+    assert 0 < per_source["lastfm"] and top > 0
+    days = lake.read_layer(spark, scratch_dir, lake.FORMATTED_WEATHER)
+    expected_days = forecast.select(F.explode("forecast_daily")).count()
+    assert days.count() == expected_days
+    rejects = lake.read_layer(spark, scratch_dir, lake.QUARANTINE)
+    assert rejects is not None and rejects.where(F.col("source").isin("forecast", "current")).count() > 0
