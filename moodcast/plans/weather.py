@@ -39,6 +39,13 @@ def weather_extremes_by_city(spark: SparkSession, root: str) -> DataFrame:
     return weather.weather_extremes(own_day)
 
 
-def weather_dimension_check(spark: SparkSession, root: str) -> DataFrame:
-    """Weather-document cities unknown to, or disagreeing with, the city dimension."""
-    return weather.dimension_check(tables.weather_docs(spark, root), tables.city_places(spark, root))
+def weather_dimension_check(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Weather-document cities unknown to, or disagreeing with, the city dimension.
+
+    Lands the raw weather documents and checks them before anything is
+    combined; the report is written under the lake's ``reports`` folder.
+    """
+    lake_root = lake_root or new_work_dir(spark, "lake")
+    lake_jobs.land_weather(spark, root, lake_root)
+    lake_jobs.check_weather_places(spark, root, lake_root)
+    return spark.read.parquet(f"{lake_root.rstrip('/')}/reports/weather_places")
