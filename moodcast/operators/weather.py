@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodcast.functions import columns as C
@@ -11,6 +11,25 @@ from moodcast.functions.schemas import WEATHER
 PLACE = ["city", "country", "region", "lat", "lon"]
 
 
+def city_dimension(places: DataFrame) -> DataFrame:
+    """City to country, region, coordinates and chart country name.
+
+    A city without a chart country name falls back to its lower-cased
+    country code. Callers may pass any table with these columns.
+    """
+    return places.select("city", "country", "region", "lat", "lon",
+                         F.coalesce(F.col("chart_country"), F.lower("country")).alias("chart_country"))
+
+
+def rain_flag(rule: str = "code", code: str = "condition_code", precipitation: str = "precipitation") -> Column:
+    """Rain rule as a column: ``"code"`` is a condition code below 800, ``"precip"`` more than 0.5 mm."""
+    if rule == "code":
+        return F.coalesce(F.col(code) < 800, F.lit(False))
+    if rule == "precip":
+        return F.coalesce(F.col(precipitation), F.lit(0.0)) > 0.5
+    raise ValueError(f"unknown rain rule {rule!r}; use 'code' or 'precip'")
+
+
 def latest_documents(docs: DataFrame) -> DataFrame:
     """Keep the newest version (latest ``fetched_at`` instant) of each city and fetch date.
 

@@ -35,8 +35,7 @@ def city_mood_daily(spark: SparkSession, root: str, source: str = "lastfm",
     if written is None:
         return combined_from_tables(spark, root, source, run_date).limit(0)
     report = written.groupBy("date").agg(F.count(F.lit(1)).alias("rows"))
-    report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(
-        f"{lake_root.rstrip('/')}/reports/combined_rows")
+    report.coalesce(1).write.mode("overwrite").parquet(f"{lake_root.rstrip('/')}/reports/combined_rows")
     return written.select(*combine.COMBINED_COLUMNS)
 
 

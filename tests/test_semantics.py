@@ -369,3 +369,18 @@ def test_ttest_needs_two_per_group(spark):
     df = spark.createDataFrame([(True, 0.8), (False, 0.4), (False, 0.5)], "is_rainy boolean, depression_index double")
     t = stats.pooled_ttest(stats.rainy_vs_dry(df)).first()
     assert t.t is None and t.p is None
+
+
+def test_city_dimension_falls_back_to_country_code(spark):
+    places = spark.createDataFrame([("Paris", "FR", "fr", None, 1.0, 2.0), ("Oslo", "NO", "no", "norway", 3.0, 4.0)],
+                                   "city string, country string, region string, chart_country string, "
+                                   "lat double, lon double")
+    got = {r.city: r.chart_country for r in weather.city_dimension(places).collect()}
+    assert got == {"Paris": "fr", "Oslo": "norway"}
+
+
+def test_rain_rules(spark):
+    df = spark.createDataFrame([(741, 0.0), (800, 0.54), (None, None), (500, 0.5)],
+                               "condition_code int, precipitation double")
+    rows = df.select(weather.rain_flag("code").alias("c"), weather.rain_flag("precip").alias("p")).collect()
+    assert [(r.c, r.p) for r in rows] == [(True, False), (False, True), (False, False), (True, False)]
