@@ -173,6 +173,25 @@ def map_points(rows: DataFrame, bbox: tuple[float, float, float, float] | None =
                          color.alias("color"))
 
 
+def weekly_city_mood(rows: DataFrame) -> DataFrame:
+    """Per city and Monday-start week: days, mean CDI, share of rainy days and the most frequent mood.
+
+    The rainy share counts days with a known rain flag only; the most
+    frequent category breaks ties alphabetically.
+    """
+    week = F.to_date(F.date_trunc("week", "date")).alias("week_start")
+    keyed = rows.select("city", week, "depression_index", "is_rainy", "mood_category")
+    stats = keyed.groupBy("city", "week_start").agg(
+        F.count(F.lit(1)).alias("days"), F.avg("depression_index").alias("mean_index"),
+        F.avg(F.col("is_rainy").cast("double")).alias("rainy_share"))
+    per_cat = keyed.where(F.col("mood_category").isNotNull()).groupBy("city", "week_start", "mood_category").agg(
+        F.count(F.lit(1)).alias("n"))
+    top = per_cat.groupBy("city", "week_start").agg(
+        F.min_by("mood_category", F.struct((-F.col("n")).alias("neg_n"), F.col("mood_category"))).alias("c"))
+    return stats.join(top, ["city", "week_start"], "left").select(
+        "city", "week_start", "days", "mean_index", "rainy_share", F.col("c").alias("top_category"))
+
+
 def approx_median_by_city(rows: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per city: row count and an approximate median CDI from a mergeable quantile sketch.
 

@@ -67,6 +67,27 @@ def payload_landing(payloads: DataFrame) -> DataFrame:
     return _report(g, "landed_payloads")
 
 
+def chart_landing_delay(entries: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per source and region: how long after its fetch date each chart landed, in hours.
+
+    One delay per landed chart file (copies count once). Median and 90th
+    percentile come from a mergeable quantile sketch (rank error at most
+    charts / accuracy); counts, maximum and the late count are exact.
+    """
+    charts = entries.select(
+        "source", "file_path", F.coalesce(C.path_stem("file_path"), F.col("region")).alias("region"),
+        F.coalesce(C.path_date("file_path"), C.text_date("fetch_date")).alias("fetch_day"),
+        C.instant("fetched_at").alias("ts")).distinct()
+    hours = (F.unix_micros("ts") - F.unix_micros(C.day_start("fetch_day"))) / F.lit(3_600_000_000)
+    timed = charts.select("source", "region", "fetch_day", "ts", hours.alias("delay_hours"))
+    return timed.groupBy("source", "region").agg(
+        F.count(F.lit(1)).alias("charts"),
+        F.percentile_approx("delay_hours", 0.5, accuracy).alias("p50_hours"),
+        F.percentile_approx("delay_hours", 0.9, accuracy).alias("p90_hours"),
+        F.max("delay_hours").alias("max_hours"),
+        F.count_if(C.utc_date("ts") > F.col("fetch_day")).alias("late_charts"))
+
+
 def layer_profile(tracks: DataFrame, weather: DataFrame, combined: DataFrame) -> DataFrame:
     """Rows, distinct regions and cities, and the largest region per date, for each layer."""
     charts = tracks.groupBy("source", "fetch_date", "region").agg(F.count(F.lit(1)).alias("n"))

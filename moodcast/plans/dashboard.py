@@ -72,6 +72,11 @@ def mood_category_transitions(spark: SparkSession, root: str) -> DataFrame:
     return panels.category_transitions(combined_from_tables(spark, root))
 
 
+def city_mood_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly mean CDI, rainy-day share and most frequent mood per city, for long trend panels."""
+    return panels.weekly_city_mood(_panel(spark, root))
+
+
 def approx_median_index_by_city(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median CDI per city; rank error at most rows / accuracy."""
     return panels.approx_median_by_city(_panel(spark, root), accuracy)

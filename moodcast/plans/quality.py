@@ -18,6 +18,11 @@ def landing_quality_report(spark: SparkSession, root: str) -> DataFrame:
             .unionByName(quality.payload_landing(tables.landed_payloads(spark, root))))
 
 
+def chart_landing_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Hours between each chart's fetch date and its landing, per source and region."""
+    return quality.chart_landing_delay(tables.chart_entries(spark, root))
+
+
 def layer_profile(spark: SparkSession, root: str) -> DataFrame:
     """Rows, regions, cities and largest region per date for each lake layer."""
     tracks = charts.format_charts(tables.chart_entries(spark, root), keep=["source", "region", "fetch_date"])

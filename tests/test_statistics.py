@@ -122,3 +122,40 @@ def test_index_over_time_series_and_fill(spark, sf001):
         filled = part["filled_index"].to_numpy()
         assert np.all(np.isnan(filled[:idx[0]])) and np.all(np.isnan(filled[idx[-1] + 1:]))
         assert not np.isnan(filled[idx[0]:idx[-1] + 1]).any()
+
+
+def test_city_mood_weekly_matches_pandas(spark, sf001, city_days):
+    rows = city_days.dropna(subset=["depression_index"]).copy()
+    rows["week_start"] = (pd.to_datetime(rows["date"]) - pd.to_timedelta(pd.to_datetime(rows["date"]).dt.weekday,
+                                                                          unit="D")).dt.date
+    got = dashboard.city_mood_weekly(spark, sf001).toPandas().set_index(["city", "week_start"])
+    assert len(got) == rows.groupby(["city", "week_start"]).ngroups
+    for (city, week), part in rows.groupby(["city", "week_start"]):
+        r = got.loc[(city, week)]
+        assert r.days == len(part)
+        assert r.mean_index == pytest.approx(part["depression_index"].mean())
+        flags = part["is_rainy"].dropna().astype(float)
+        assert (r.rainy_share is None or np.isnan(r.rainy_share)) if flags.empty else \
+            r.rainy_share == pytest.approx(flags.mean())
+        counts = part["mood_category"].dropna().value_counts()
+        best = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[0][0]
+        assert r.top_category == best
+
+
+def test_chart_landing_delay(spark, sf001):
+    from moodcast.plans import quality
+
+    df = pd.read_parquet(f"{sf001}/chart_entries.parquet").drop_duplicates("file_path")
+    df["region"] = df["file_path"].str.extract(r"([^/]+)\.json$")[0]
+    day = pd.to_datetime(df["file_path"].str.extract(r"(\d{4}-\d{2}-\d{2})/[^/]+$")[0])
+    ts = pd.to_datetime(df["fetched_at"], utc=True).dt.tz_localize(None)
+    df["h"] = (ts - day).dt.total_seconds() / 3600
+    df["late"] = ts.dt.normalize() > day
+    got = quality.chart_landing_delay(spark, sf001).toPandas().set_index(["source", "region"])
+    for (src, region), part in df.groupby(["source", "region"]):
+        r = got.loc[(src, region)]
+        assert r.charts == len(part) and r.late_charts == part["late"].sum()
+        assert r.max_hours == pytest.approx(part["h"].max())
+        vals = np.sort(part["h"].to_numpy())
+        rank = np.searchsorted(vals, r.p50_hours, side="right")
+        assert abs(rank - len(vals) / 2) <= max(1, 0.01 * len(vals)) + 1
