@@ -30,15 +30,20 @@ def rain_flag(rule: str = "code", code: str = "condition_code", precipitation: s
     raise ValueError(f"unknown rain rule {rule!r}; use 'code' or 'precip'")
 
 
-def latest_documents(docs: DataFrame) -> DataFrame:
+def latest_documents(docs: DataFrame, own_day_only: bool = False) -> DataFrame:
     """Keep the newest version (latest ``fetched_at`` instant) of each city and fetch date.
 
-    ``max_by`` over a hash aggregate keeps one candidate per key and task
-    before the exchange, so re-landed copies never travel twice.
+    ``max_by`` keeps one candidate per key and task before the exchange, so
+    re-landed copies never travel twice. With ``own_day_only`` the forecast
+    array is cut to the fetch day first, so only that element is carried.
     """
+    fetch_day = C.text_date("fetch_date")
+    days = F.col("forecast_daily")
+    if own_day_only:
+        days = F.filter(days, lambda d: C.text_date(d["date"]) == fetch_day)
     keyed = docs.select(
         "city", F.col("fetch_date").alias("fetch_text"),
-        F.struct(*PLACE, C.text_date("fetch_date").alias("fetch_date"), "forecast_daily").alias("doc"),
+        F.struct(*PLACE, fetch_day.alias("fetch_date"), days.alias("forecast_daily")).alias("doc"),
         C.instant("fetched_at").alias("fetched_ts"))
     newest = keyed.groupBy("city", "fetch_text").agg(F.max_by("doc", "fetched_ts").alias("doc"))
     return newest.select("doc.*")
@@ -54,12 +59,11 @@ def format_weather(docs: DataFrame) -> DataFrame:
 def same_day_weather(docs: DataFrame) -> DataFrame:
     """Each document's own-day forecast (weather date equal to fetch date).
 
-    The other forecast days are dropped inside the array before exploding,
-    so they never become rows.
+    The other forecast days are dropped inside the array before the newest
+    version is chosen, so they never travel or become rows.
     """
-    latest = latest_documents(docs)
-    own = F.filter("forecast_daily", lambda d: C.text_date(d["date"]) == F.col("fetch_date"))
-    days = latest.select(*PLACE, "fetch_date", F.explode(own).alias("day"))
+    latest = latest_documents(docs, own_day_only=True)
+    days = latest.select(*PLACE, "fetch_date", F.explode("forecast_daily").alias("day"))
     return days.select(*PLACE, "fetch_date", F.col("fetch_date").alias("weather_date"),
                        *[F.col(f"day.{f}").alias(f) for f in WEATHER])
 
