@@ -1,7 +1,8 @@
 """Column expressions shared by the operators.
 
-All are built-in Spark expressions, so they stay inside whole-stage code
-generation; none needs a Python UDF.
+All are built-in Spark expressions evaluated in the JVM; none needs a
+Python UDF. Most compile into whole-stage generated code; the p-value call
+runs only on already-aggregated rows.
 """
 
 from __future__ import annotations
