@@ -59,6 +59,28 @@ def test_backfill_then_rerun_changes_nothing(spark, sf001, scratch_dir):
                                             done=["2026-03-06"]).count() == 0
 
 
+def test_backfill_reports_dates_without_city_rows(spark, sf001, scratch_dir):
+    import pandas as pd
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    import shutil
+    import tempfile
+
+    root = tempfile.mkdtemp(prefix="tables-")
+    for name in ("chart_entries", "weather_docs", "city_places"):
+        shutil.copy(f"{sf001}/{name}.parquet", f"{root}/{name}.parquet")
+    entries = pq.read_table(f"{sf001}/chart_entries.parquet")
+    extra = entries.to_pandas().head(1).copy()
+    # an invented Last.fm chart for a region without cities, on a day that has weather
+    extra["source"], extra["file_path"] = "lastfm", "raw/lastfm/2026-03-20/zz.json"
+    both = pd.concat([entries.to_pandas()[lambda d: ~d.file_path.str.contains("2026-03-20")], extra])
+    pq.write_table(pa.Table.from_pandas(both, schema=entries.schema, preserve_index=False),
+                   f"{root}/chart_entries.parquet")
+    out = {str(r.date): r.rows_written for r in lake_jobs.backfill_missing_dates(
+        spark, root, "2026-03-19", "2026-03-21", lake_root=scratch_dir).collect()}
+    assert out["2026-03-20"] == 0 and out["2026-03-19"] > 0
+
+
 def test_replicate_counts_match_and_rerun_is_stable(spark, sf001, scratch_dir):
     target = f"{scratch_dir}/copy"
     source = f"{scratch_dir}/lake"
