@@ -119,3 +119,19 @@ def test_ingested_documents_feed_the_formatters(spark, sf001, scratch_dir):
     assert days.count() == expected_days
     rejects = lake.read_layer(spark, scratch_dir, lake.QUARANTINE)
     assert rejects is not None and rejects.where(F.col("source").isin("forecast", "current")).count() > 0
+
+
+def test_daily_run_restart_after_stop_matches_clean_run(spark, sf001, scratch_dir):
+    day = "2026-03-14"
+    clean, resumed = f"{scratch_dir}/clean", f"{scratch_dir}/resumed"
+    lake_jobs.daily_city_mood_run(spark, sf001, day, lake_root=clean)
+    # a run that stopped after formatting, followed by a full rerun of the same date
+    lake_jobs.land_raw(spark, sf001, resumed, [day])
+    lake_jobs.format_dates(spark, resumed, [day])
+    lake_jobs.daily_city_mood_run(spark, sf001, day, lake_root=resumed)
+    for ds in (lake.RAW_CHARTS, lake.RAW_WEATHER, lake.FORMATTED_CHARTS, lake.FORMATTED_WEATHER, lake.COMBINED):
+        a = lake.read_layer(spark, clean, ds)
+        b = lake.read_layer(spark, resumed, ds)
+        cols = [c for c in a.columns if dict(a.dtypes)[c] not in ("array", "struct") and
+                not dict(a.dtypes)[c].startswith(("array", "struct", "map"))]
+        assert sorted(map(tuple, a.select(cols).collect())) == sorted(map(tuple, b.select(cols).collect())), ds.name
