@@ -64,13 +64,6 @@ STORED_CHART = T.StructType([
 STORED_WEATHER = T.StructType(list(S.RAW_WEATHER.fields) + [T.StructField("fetch_day", T.DateType())])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def write_layer(df: DataFrame, root: str, ds: Dataset, max_records_per_file: int = 1_000_000) -> None:
     """Replace only the partitions present in ``df``; other dates stay as they are.
 
@@ -90,19 +83,18 @@ def write_layer(df: DataFrame, root: str, ds: Dataset, max_records_per_file: int
 def read_layer(spark: SparkSession, root: str, ds: Dataset, dates: Sequence[date | str] | None = None) -> DataFrame | None:
     """Scan a dataset (None if absent); a date filter prunes partitions at planning time."""
     path = ds.path(root)
-    if not _exists(spark, path):
-        return None
-    if ds is RAW_CHARTS:
-        df = spark.read.schema(STORED_CHART).json(path)
-    elif ds is RAW_WEATHER:
-        df = spark.read.schema(STORED_WEATHER).json(path)
-    else:
-        try:
+    try:
+        if ds is RAW_CHARTS:
+            df = spark.read.schema(STORED_CHART).json(path)
+        elif ds is RAW_WEATHER:
+            df = spark.read.schema(STORED_WEATHER).json(path)
+        else:
             df = spark.read.parquet(path)
-        except AnalysisException as exc:
-            if "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None  # the folder holds no data files yet: only empty writes happened
-            raise
+    except AnalysisException as exc:
+        # PATH_NOT_FOUND: never written; UNABLE_TO_INFER_SCHEMA: only empty writes happened
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
     df = df.withColumn(ds.date_column, F.col(ds.date_column).cast("date"))
     if dates is not None:
         df = df.where(F.col(ds.date_column).isin([F.lit(str(d)).cast("date") for d in dates]))
