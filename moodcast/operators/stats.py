@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodcast.functions import columns as C
@@ -52,6 +52,23 @@ def pearson(df: DataFrame, target: str = "depression_index", measures: Sequence[
     return with_r.select(*by, "measure", "n", "r", p.alias("p"))
 
 
+LAGGED_MEASURES = ["total_rain_3h", "clouds_avg", "humidity_avg", "is_rainy"]
+
+
+def lagged_pearson(df: DataFrame, target: str = "depression_index", measures: Sequence[str] = LAGGED_MEASURES,
+                   key: str = "city", order: str = "date") -> DataFrame:
+    """Pearson r and p of ``target`` against the previous day's measures within each key.
+
+    A row pairs with the same key's row of the calendar day before; a gap
+    leaves the previous-day values null, so the pair does not count.
+    """
+    prev = Window.partitionBy(key).orderBy(order)
+    consecutive = F.datediff(F.col(order), F.lag(order).over(prev)) == 1
+    lagged = df.select(target, *[F.when(consecutive, F.lag(F.col(m).cast("double")).over(prev)).alias(f"prev_{m}")
+                                 for m in measures])
+    return pearson(lagged, target, [f"prev_{m}" for m in measures])
+
+
 def _group_moments(flag: str, value: str) -> list[Column]:
     out = []
     for name, cond in (("rainy", F.col(flag) == F.lit(True)), ("dry", F.col(flag) == F.lit(False))):

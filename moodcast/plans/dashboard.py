@@ -94,6 +94,12 @@ def pearson_by_city(spark: SparkSession, root: str) -> DataFrame:
                          measures=["temp_avg", "clouds_avg", "total_rain_3h"], by=["city"])
 
 
+def mood_weather_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of each city-day's CDI with the previous day's rain, clouds, humidity and rain flag."""
+    out = stats.lagged_pearson(combined_from_tables(spark, root))
+    return out.withColumn("stars", C.significance_stars("p"))
+
+
 def rainy_vs_dry(spark: SparkSession, root: str) -> DataFrame:
     """CDI on rainy versus dry city-days."""
     return stats.rainy_vs_dry(combined_from_tables(spark, root)).drop("var_rainy", "var_dry")

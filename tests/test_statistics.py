@@ -159,3 +159,17 @@ def test_chart_landing_delay(spark, sf001):
         vals = np.sort(part["h"].to_numpy())
         rank = np.searchsorted(vals, r.p50_hours, side="right")
         assert abs(rank - len(vals) / 2) <= max(1, 0.01 * len(vals)) + 1
+
+
+def test_mood_weather_lag_matches_pandas(spark, sf001, city_days):
+    rows = city_days.sort_values(["city", "date"]).copy()
+    rows["date"] = pd.to_datetime(rows["date"])
+    got = {r.measure: r for r in dashboard.mood_weather_lag(spark, sf001).collect()}
+    for m in ["total_rain_3h", "clouds_avg", "humidity_avg", "is_rainy"]:
+        prev = rows.groupby("city")[m].shift(1).astype(float)
+        gap = rows.groupby("city")["date"].diff().dt.days
+        pair = pd.DataFrame({"x": prev.where(gap == 1), "y": rows["depression_index"]}).dropna()
+        r = got[f"prev_{m}"]
+        assert r.n == len(pair)
+        if len(pair) >= 3 and pair.x.std() > 0:
+            assert r.r == pytest.approx(np.corrcoef(pair.x, pair.y)[0, 1], abs=1e-9)
