@@ -135,3 +135,16 @@ def test_daily_run_restart_after_stop_matches_clean_run(spark, sf001, scratch_di
         cols = [c for c in a.columns if dict(a.dtypes)[c] not in ("array", "struct") and
                 not dict(a.dtypes)[c].startswith(("array", "struct", "map"))]
         assert sorted(map(tuple, a.select(cols).collect())) == sorted(map(tuple, b.select(cols).collect())), ds.name
+
+
+def test_manifest_lists_every_landed_file(spark, sf001, scratch_dir):
+    import os
+
+    out = {r.path.removeprefix("file:"): r.size for r in lake_jobs.lake_manifest(spark, sf001, lake_root=scratch_dir)
+           .collect()}
+    on_disk = {}
+    for folder, _, files in os.walk(f"{scratch_dir}/raw"):
+        for f in files:
+            if not f.startswith((".", "_")):  # checksums and commit markers are not data objects
+                on_disk[os.path.join(folder, f)] = os.path.getsize(os.path.join(folder, f))
+    assert out == on_disk and any(p.endswith(".json") for p in out)

@@ -173,3 +173,23 @@ def test_mood_weather_lag_matches_pandas(spark, sf001, city_days):
         assert r.n == len(pair)
         if len(pair) >= 3 and pair.x.std() > 0:
             assert r.r == pytest.approx(np.corrcoef(pair.x, pair.y)[0, 1], abs=1e-9)
+
+
+def test_rainy_vs_dry_by_region_matches_numpy(spark, sf001, city_days):
+    got = {r.region: r for r in dashboard.rainy_vs_dry_by_region(spark, sf001).collect()}
+    rows = city_days.dropna(subset=["depression_index"])
+    assert set(got) == set(rows["region"].dropna())
+    for region, part in rows.groupby("region"):
+        flags = part.dropna(subset=["is_rainy"])
+        a = flags[flags.is_rainy.astype(bool)]["depression_index"].to_numpy()
+        b = flags[~flags.is_rainy.astype(bool)]["depression_index"].to_numpy()
+        r = got[region]
+        assert (r.n_rainy, r.n_dry) == (len(a), len(b))
+        if len(a) >= 2 and len(b) >= 2:
+            df = len(a) + len(b) - 2
+            pooled = ((len(a) - 1) * a.var(ddof=1) + (len(b) - 1) * b.var(ddof=1)) / df
+            if pooled > 0:
+                t = (a.mean() - b.mean()) / math.sqrt(pooled * (1 / len(a) + 1 / len(b)))
+                assert r.t == pytest.approx(t, rel=1e-9) and 0.0 <= r.p <= 1.0
+        else:
+            assert r.t is None and r.p is None
