@@ -64,14 +64,16 @@ STORED_CHART = T.StructType([
 STORED_WEATHER = T.StructType(list(S.RAW_WEATHER.fields) + [T.StructField("fetch_day", T.DateType())])
 
 
-def write_layer(df: DataFrame, root: str, ds: Dataset, max_records_per_file: int = 1_000_000) -> None:
+def write_layer(df: DataFrame, root: str, ds: Dataset, max_records_per_file: int = 1_000_000,
+                rebalance: bool = True) -> None:
     """Replace only the partitions present in ``df``; other dates stay as they are.
 
     The rebalance hint clusters rows by the partition columns, so each date
     is written by few tasks instead of every task writing a small file, and
-    adaptive execution splits a large date over several tasks.
+    adaptive execution splits a large date over several tasks. Data that is
+    already laid out by date (a copy of a stored dataset) can skip it.
     """
-    clustered = df.hint("rebalance", *ds.partitions)
+    clustered = df.hint("rebalance", *ds.partitions) if rebalance else df
     writer = (clustered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .option("maxRecordsPerFile", max_records_per_file).partitionBy(*ds.partitions))
     if ds.fmt == "json":
