@@ -110,6 +110,19 @@ def region_mood(tracks: DataFrame) -> DataFrame:
     )
 
 
+def source_agreement(tracks: DataFrame) -> DataFrame:
+    """Per region and day charted by both sources: each source's mean valence and track count, and the gap.
+
+    The pivot names its two values, so no extra pass is needed to find them.
+    """
+    mood = tracks.groupBy("region", "fetch_date").pivot("source", ["spotify", "lastfm"]).agg(
+        F.avg("valence").alias("valence"), F.count(F.lit(1)).alias("tracks"))
+    both = mood.where(F.col("spotify_valence").isNotNull() & F.col("lastfm_valence").isNotNull())
+    return both.select("region", "fetch_date", "spotify_valence", "lastfm_valence",
+                       (F.col("spotify_valence") - F.col("lastfm_valence")).alias("valence_gap"),
+                       "spotify_tracks", "lastfm_tracks")
+
+
 def artist_reach(entries: DataFrame) -> DataFrame:
     """Per lead artist: entries, distinct regions and days, best position, share of all entries.
 

@@ -97,6 +97,12 @@ def region_mood_rolling(spark: SparkSession, root: str, source: str = "lastfm",
     return charts.rolling_mood(tracks, source, window_days)
 
 
+def chart_source_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Spotify versus Last.fm mean valence for each region and day charted by both."""
+    tracks = charts.format_charts(tables.chart_entries(spark, root), keep=["source", "region", "fetch_date", "valence"])
+    return charts.source_agreement(tracks)
+
+
 def chart_catalog_rows(spark: SparkSession, root: str) -> DataFrame:
     """The static song catalog, one row per country and catalog position."""
     return charts.catalog_rows(tables.chart_catalog(spark, root))

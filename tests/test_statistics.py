@@ -193,3 +193,19 @@ def test_rainy_vs_dry_by_region_matches_numpy(spark, sf001, city_days):
                 assert r.t == pytest.approx(t, rel=1e-9) and 0.0 <= r.p <= 1.0
         else:
             assert r.t is None and r.p is None
+
+
+def test_chart_source_agreement_matches_pandas(spark, sf001):
+    df = pd.read_parquet(f"{sf001}/chart_entries.parquet").drop_duplicates(["file_path", "position"])
+    df["region"] = df["file_path"].str.extract(r"([^/]+)\.json$")[0]
+    df["fetch_date"] = pd.to_datetime(df["file_path"].str.extract(r"(\d{4}-\d{2}-\d{2})/[^/]+$")[0]).dt.date
+    df["v"] = df["valence"].fillna(0.0).clip(0, 1)
+    g = df.groupby(["region", "fetch_date", "source"])["v"].agg(["mean", "size"]).unstack("source").dropna()
+    got = charts.chart_source_agreement(spark, sf001).toPandas().set_index(["region", "fetch_date"])
+    assert len(got) == len(g)
+    for key, row in g.iterrows():
+        r = got.loc[key]
+        assert r.spotify_valence == pytest.approx(row[("mean", "spotify")])
+        assert r.lastfm_valence == pytest.approx(row[("mean", "lastfm")])
+        assert r.valence_gap == pytest.approx(row[("mean", "spotify")] - row[("mean", "lastfm")])
+        assert (r.spotify_tracks, r.lastfm_tracks) == (row[("size", "spotify")], row[("size", "lastfm")])
