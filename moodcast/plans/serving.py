@@ -47,7 +47,8 @@ def read_bulk(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _pair_lines(files: DataFrame) -> DataFrame:
-    lines = files.select(F.split(F.regexp_replace("value", "\n$", ""), "\n").alias("ls"))
+    lines = (files.where(F.length("value") > 0)
+             .select(F.split(F.regexp_replace("value", "\n$", ""), "\n").alias("ls")))
     idx = F.sequence(F.lit(0), F.size("ls") - 2, F.lit(2))
     pairs = lines.select(F.explode(F.transform(idx, lambda i: F.struct(
         F.get("ls", i).alias("action"), F.get("ls", i + 1).alias("document")))).alias("p"))

@@ -94,3 +94,7 @@ def test_search_documents_cover_whole_day(spark, sf001, scratch_dir):
     docs = serving.index_daily_documents(spark, sf001, "2026-03-12", out_dir=scratch_dir).count()
     rows = combined.city_mood_daily(spark, sf001).where(F.col("date") == "2026-03-12").count()
     assert docs == rows
+
+
+def test_day_without_documents_gives_no_rows(spark, sf001, scratch_dir):
+    assert serving.index_daily_documents(spark, sf001, "2030-01-01", out_dir=scratch_dir).count() == 0
