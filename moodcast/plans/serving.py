@@ -65,7 +65,7 @@ def reindex_search_documents(spark: SparkSession, root: str, start: date | str |
     final = spark.read.parquet(staged)
     serving.bulk_lines(serving.serving_bulk(final)).write.mode("overwrite").text(f"{out_dir}/bulk")
     final.write.mode("overwrite").partitionBy("date").parquet(f"{out_dir}/serving")
-    return spark.read.parquet(f"{out_dir}/serving").select(*serving.SERVING_COLUMNS)
+    return spark.read.schema(final.schema).parquet(f"{out_dir}/serving").select(*serving.SERVING_COLUMNS)
 
 
 def upsert_serving(spark: SparkSession, new_docs: DataFrame, serving_path: str, stage_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def upsert_serving(spark: SparkSession, new_docs: DataFrame, serving_path: str,
     merged.write.mode("overwrite").parquet(merged_path)
     (spark.read.parquet(merged_path).hint("rebalance", "date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(serving_path))
-    return spark.read.parquet(serving_path)
+    return spark.read.schema(staged.schema).parquet(serving_path)
 
 
 def publish_serving_upsert(spark: SparkSession, root: str, existing: DataFrame | None = None,

@@ -98,3 +98,10 @@ def test_search_documents_cover_whole_day(spark, sf001, scratch_dir):
 
 def test_day_without_documents_gives_no_rows(spark, sf001, scratch_dir):
     assert serving.index_daily_documents(spark, sf001, "2030-01-01", out_dir=scratch_dir).count() == 0
+
+
+def test_empty_range_reindex_and_upsert(spark, sf001, scratch_dir):
+    assert serving.reindex_search_documents(spark, sf001, "2030-01-01", "2030-01-02",
+                                            out_dir=f"{scratch_dir}/r").count() == 0
+    assert serving.publish_serving_upsert(spark, sf001, None, "2030-01-01", "2030-01-02",
+                                          serving_path=f"{scratch_dir}/s").count() == 0
