@@ -45,7 +45,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
 
     # every distinct address is looked up once, so a page that is linked a million times costs one lookup
     addresses = rows.select("host", "path").distinct().withColumn("lengths", lengths)
-    names = F.split("host", r"\\.")
+    names = F.split("host", r"\.")
     hosts = F.transform(F.sequence(F.lit(1), F.least(F.size(names), F.lit(MOST_NAMES))), lambda n: F.array_join(F.slice(names, -n, n), "."))
     starts = F.transform(F.filter("lengths", lambda n: n <= F.char_length("path")), lambda n: F.substring(F.col("path"), F.lit(1), n))
     keys = F.flatten(F.transform(hosts, lambda h: F.transform(starts, lambda p: F.struct(h.alias("host"), p.alias("path")))))
