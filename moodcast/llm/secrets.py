@@ -52,10 +52,14 @@ def candidates(docs: DataFrame, words: str, text_col: str = "text", path_col: st
     return F.transform(find_spans(F.coalesce(text_col, F.lit("")), CANDIDATE), described)
 
 
+def _mixed(value: Column) -> Column:
+    return value.rlike("[0-9]") & value.rlike("[A-Za-z]")
+
+
 def evident_findings(found: DataFrame) -> DataFrame:
     """Labels for candidates that need no judgement: mixed tokens assigned to a secret's name are secrets; numbers and
     plain words are none."""
-    mixed = F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]")
+    mixed = _mixed(F.col("value"))
     return found.withColumn("label", F.when(mixed & (F.col("assigned") == 1), 1.0).when(~mixed, 0.0)).where("label is not null")
 
 
@@ -63,6 +67,8 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None, id_col: str
                  path_col: str | None = "source") -> DataFrame:
     """``doc_id, start, end, value_sha256, probability`` for each secret, in characters, ``end`` exclusive.
 
+    A secret has letters and digits; plain words and numbers are only there to learn from.
+
     ``findings`` are labelled findings with the columns ``FEATURES`` and ``label`` (1 for a secret); without them the
     evident ones of a sample of ``docs`` serve. If these are all of one kind there is nothing to learn, and candidates
     assigned to a secret's name are returned. Null and empty texts have no secrets; repeated rows repeat theirs.
@@ -77,5 +83,6 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None, id_col: str
     else:
         probability = score_sql(fit(RandomForestRegressor(numTrees=20, maxDepth=5, seed=1), findings, list(FEATURES)), [f"c.{f}" for f in FEATURES])
     rows = docs.select(F.col(id_col).alias("doc_id"), F.explode(candidates(docs, words, text_col, path_col)).alias("c"))
-    return rows.withColumn("probability", F.expr(probability)).where("probability >= 0.5").select(
+    return rows.withColumn("probability", F.expr(probability)).where(
+        (F.col("probability") >= 0.5) & _mixed(F.col("c.value"))).select(
         "doc_id", "c.start", "c.end", F.sha2("c.value", 256).alias("value_sha256"), F.round("probability", 6).alias("probability"))
