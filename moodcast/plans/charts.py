@@ -7,22 +7,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from moodcast.operators import charts, weather
-from moodcast.plans import lake_jobs
 from moodcast.plans.lake_jobs import read_back
 from moodcast.session import new_work_dir
 from moodcast.sources import lake, tables
 
 
 def format_charts(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
-    """Land raw chart documents, format them and write the formatted layer; returns what was written.
+    """Format the landed chart entries and write the formatted layer; returns what was written.
 
-    Raw documents are read back with a declared schema; the formatted
-    layer is partitioned by source and fetch date, and rewriting a date
+    The layer is partitioned by source and fetch date, and rewriting a date
     replaces only that date. Empty input writes nothing.
     """
     lake_root = lake_root or new_work_dir(spark, "lake")
-    lake_jobs.land_charts(spark, root, lake_root)
-    lake_jobs.format_chart_layer(spark, lake_root)
+    lake.write_layer(charts.format_charts(tables.chart_entries(spark, root)), lake_root, lake.FORMATTED_CHARTS)
     return read_back(spark, lake_root, lake.FORMATTED_CHARTS, charts.FORMATTED_COLUMNS,
                      lambda: charts.format_charts(tables.chart_entries(spark, root)))
 
@@ -31,11 +28,8 @@ def format_charts_neutral(spark: SparkSession, root: str, ingestion_date: date |
                           lake_root: str | None = None) -> DataFrame:
     """Formatted track rows under the neutral cleaning profile, written partitioned by fetch date."""
     lake_root = lake_root or new_work_dir(spark, "lake")
-    lake_jobs.land_charts(spark, root, lake_root)
-    raw = lake.read_layer(spark, lake_root, lake.RAW_CHARTS)
-    if raw is not None:
-        lake.write_layer(charts.format_charts_neutral(lake.flatten_charts(raw), ingestion_date),
-                         lake_root, lake.FORMATTED_NEUTRAL)
+    lake.write_layer(charts.format_charts_neutral(tables.chart_entries(spark, root), ingestion_date),
+                     lake_root, lake.FORMATTED_NEUTRAL)
     return read_back(spark, lake_root, lake.FORMATTED_NEUTRAL, charts.NEUTRAL_COLUMNS,
                      lambda: charts.format_charts_neutral(tables.chart_entries(spark, root), ingestion_date))
 

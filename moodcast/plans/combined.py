@@ -21,6 +21,14 @@ def combined_from_tables(spark: SparkSession, root: str, source: str = "lastfm",
     return combine.combine(tracks, own_day, source=source, run_date=run_date)
 
 
+def combined_rows(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """The combined layer of a lake, or the same rows scored from the landed tables if no lake is given."""
+    if lake_root is None:
+        return combined_from_tables(spark, root)
+    stored = lake.read_layer(spark, lake_root, lake.COMBINED)
+    return combined_from_tables(spark, root).limit(0) if stored is None else stored.select(*combine.COMBINED_COLUMNS)
+
+
 def city_mood_daily(spark: SparkSession, root: str, source: str = "lastfm",
                     run_date: date | str | None = None, lake_root: str | None = None) -> DataFrame:
     """Flagship: every city-day scored with the City Depression Index.

@@ -1,4 +1,9 @@
-"""Dashboard panels and statistics over the combined city-day table."""
+"""Dashboard panels and statistics over the combined city-day table.
+
+Panels share a filter, given by keyword: ``start`` and ``end`` (dates, inclusive) and ``cities``. With ``lake_root``,
+panels and statistics read the stored combined layer of that lake, where a date range prunes folders; without it they
+score the landed tables.
+"""
 
 from __future__ import annotations
 
@@ -9,119 +14,115 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodcast.functions import columns as C
 from moodcast.operators import panels, stats
-from moodcast.plans.combined import combined_from_tables
+from moodcast.plans.combined import combined_rows
 
 
-def _panel(spark, root, start=None, end=None, cities=None) -> DataFrame:
-    return panels.panel_rows(combined_from_tables(spark, root), start, end, cities)
+def _panel(spark: SparkSession, root: str, start: date | str | None = None, end: date | str | None = None,
+           cities: Sequence[str] | None = None, lake_root: str | None = None) -> DataFrame:
+    return panels.panel_rows(combined_rows(spark, root, lake_root), start, end, cities)
 
 
 def map_points(spark: SparkSession, root: str, bbox: tuple[float, float, float, float] | None = None,
-               sigma: float = 3.0, start: date | str | None = None, end: date | str | None = None,
-               cities: Sequence[str] | None = None) -> DataFrame:
+               sigma: float = 3.0, **rows) -> DataFrame:
     """Map points with a colour scaled within mean +- sigma deviations."""
-    return panels.map_points(_panel(spark, root, start, end, cities), bbox, sigma)
+    return panels.map_points(_panel(spark, root, **rows), bbox, sigma)
 
 
-def index_by_city(spark: SparkSession, root: str, n: int = 5, metric: str = "median",
-                  start: date | str | None = None, end: date | str | None = None) -> DataFrame:
+def index_by_city(spark: SparkSession, root: str, n: int = 5, metric: str = "median", **rows) -> DataFrame:
     """Top cities by median (or mean) CDI plus Other."""
-    return panels.index_by_city(_panel(spark, root, start, end), n, metric)
+    return panels.index_by_city(_panel(spark, root, **rows), n, metric)
 
 
-def index_over_time(spark: SparkSession, root: str, n: int = 10, start: date | str | None = None,
-                    end: date | str | None = None) -> DataFrame:
+def index_over_time(spark: SparkSession, root: str, n: int = 10, **rows) -> DataFrame:
     """Daily mean CDI per top city plus Other, gaps bridged linearly."""
-    return panels.index_over_time(_panel(spark, root, start, end), n)
+    return panels.index_over_time(_panel(spark, root, **rows), n)
 
 
-def index_extremes(spark: SparkSession, root: str, start: date | str | None = None,
-                   end: date | str | None = None) -> DataFrame:
+def index_extremes(spark: SparkSession, root: str, **rows) -> DataFrame:
     """Highest and lowest CDI."""
-    return panels.index_extremes(_panel(spark, root, start, end))
+    return panels.index_extremes(_panel(spark, root, **rows))
 
 
-def rain_vs_index(spark: SparkSession, root: str, start: date | str | None = None,
-                  end: date | str | None = None) -> DataFrame:
+def rain_vs_index(spark: SparkSession, root: str, **rows) -> DataFrame:
     """Per day mean CDI and median rainfall."""
-    return panels.rain_vs_index(_panel(spark, root, start, end))
+    return panels.rain_vs_index(_panel(spark, root, **rows))
 
 
-def mood_distribution(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+def mood_distribution(spark: SparkSession, root: str, n: int = 5, **rows) -> DataFrame:
     """Counts and shares of city-days per mood category."""
-    return panels.mood_distribution(_panel(spark, root), n)
+    return panels.mood_distribution(_panel(spark, root, **rows), n)
 
 
-def city_summary(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+def city_summary(spark: SparkSession, root: str, n: int = 10, **rows) -> DataFrame:
     """Mean CDI, temperature and rain per top city plus Other."""
-    return panels.city_summary(_panel(spark, root), n)
+    return panels.city_summary(_panel(spark, root, **rows), n)
 
 
-def index_calendar(spark: SparkSession, root: str, dates: Sequence[date | str] | None = None) -> DataFrame:
+def index_calendar(spark: SparkSession, root: str, dates: Sequence[date | str] | None = None, **rows) -> DataFrame:
     """City-by-date grid of mean CDI."""
-    return panels.index_calendar(_panel(spark, root), dates)
+    return panels.index_calendar(_panel(spark, root, **rows), dates)
 
 
-def daily_ranking(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+def daily_ranking(spark: SparkSession, root: str, n: int = 10, **rows) -> DataFrame:
     """Per day the gloomiest cities."""
-    return panels.daily_ranking(_panel(spark, root), n)
+    return panels.daily_ranking(_panel(spark, root, **rows), n)
 
 
-def mood_category_transitions(spark: SparkSession, root: str) -> DataFrame:
+def mood_category_transitions(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
     """Day-to-day mood category changes per city."""
-    return panels.category_transitions(combined_from_tables(spark, root))
+    return panels.category_transitions(combined_rows(spark, root, lake_root))
 
 
-def city_mood_weekly(spark: SparkSession, root: str) -> DataFrame:
+def city_mood_weekly(spark: SparkSession, root: str, **rows) -> DataFrame:
     """Weekly mean CDI, rainy-day share and most frequent mood per city, for long trend panels."""
-    return panels.weekly_city_mood(_panel(spark, root))
+    return panels.weekly_city_mood(_panel(spark, root, **rows))
 
 
-def approx_median_index_by_city(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+def approx_median_index_by_city(spark: SparkSession, root: str, accuracy: int = 10000, **rows) -> DataFrame:
     """Approximate median CDI per city; rank error at most rows / accuracy."""
-    return panels.approx_median_by_city(_panel(spark, root), accuracy)
+    return panels.approx_median_by_city(_panel(spark, root, **rows), accuracy)
 
 
-def pearson_table(spark: SparkSession, root: str) -> DataFrame:
+def pearson_table(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
     """Correlation of CDI with each weather and mood measure, with p-values and stars."""
-    out = stats.pearson(combined_from_tables(spark, root))
+    out = stats.pearson(combined_rows(spark, root, lake_root))
     return out.withColumn("stars", C.significance_stars("p"))
 
 
-def pearson_by_city(spark: SparkSession, root: str) -> DataFrame:
+def pearson_by_city(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
     """Per-city correlation of CDI with temperature, clouds and rain."""
-    return stats.pearson(combined_from_tables(spark, root),
+    return stats.pearson(combined_rows(spark, root, lake_root),
                          measures=["temp_avg", "clouds_avg", "total_rain_3h"], by=["city"])
 
 
-def mood_weather_lag(spark: SparkSession, root: str) -> DataFrame:
+def mood_weather_lag(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
     """Correlation of each city-day's CDI with the previous day's rain, clouds, humidity and rain flag."""
-    out = stats.lagged_pearson(combined_from_tables(spark, root))
+    out = stats.lagged_pearson(combined_rows(spark, root, lake_root))
     return out.withColumn("stars", C.significance_stars("p"))
 
 
-def rainy_vs_dry(spark: SparkSession, root: str) -> DataFrame:
+def rainy_vs_dry(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
     """CDI on rainy versus dry city-days."""
-    return stats.rainy_vs_dry(combined_from_tables(spark, root)).drop("var_rainy", "var_dry")
+    return stats.rainy_vs_dry(combined_rows(spark, root, lake_root)).drop("var_rainy", "var_dry")
 
 
-def two_sample_ttest(spark: SparkSession, root: str) -> DataFrame:
+def two_sample_ttest(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
     """Pooled-variance two-sample t test of CDI, rainy versus dry."""
-    return stats.pooled_ttest(stats.rainy_vs_dry(combined_from_tables(spark, root))).select("t", "df", "p")
+    return stats.pooled_ttest(stats.rainy_vs_dry(combined_rows(spark, root, lake_root))).select("t", "df", "p")
 
 
-def rainy_vs_dry_by_region(spark: SparkSession, root: str) -> DataFrame:
+def rainy_vs_dry_by_region(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
     """Rainy versus dry comparison and pooled t per chart region."""
-    m = stats.pooled_ttest(stats.rainy_vs_dry(combined_from_tables(spark, root), by=["region"]))
+    m = stats.pooled_ttest(stats.rainy_vs_dry(combined_rows(spark, root, lake_root), by=["region"]))
     return m.select("region", "n_rainy", "mean_rainy", "n_dry", "mean_dry", "ratio", "t", "p")
 
 
-def weather_regression(spark: SparkSession, root: str) -> DataFrame:
+def weather_regression(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
     """OLS of CDI on five weather measures."""
-    return stats.ols(combined_from_tables(spark, root))
+    return stats.ols(combined_rows(spark, root, lake_root))
 
 
-def weather_regression_by_city(spark: SparkSession, root: str) -> DataFrame:
+def weather_regression_by_city(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
     """The weather regression fitted per city."""
-    return stats.ols(combined_from_tables(spark, root), by=["city"])
+    return stats.ols(combined_rows(spark, root, lake_root), by=["city"])
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodcast.operators import serving
-from moodcast.plans.combined import combined_from_tables
+from moodcast.plans.combined import combined_from_tables, combined_rows
 from moodcast.session import new_work_dir
-from moodcast.sources import tables
+from moodcast.sources import lake, tables
 
 
 def _in_range(df: DataFrame, start: date | str | None, end: date | str | None) -> DataFrame:
@@ -56,15 +57,21 @@ def _pair_lines(files: DataFrame) -> DataFrame:
 
 
 def reindex_search_documents(spark: SparkSession, root: str, start: date | str | None = None,
-                             end: date | str | None = None, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the whole serving set for a date range; writes bulk files and the serving table."""
-    docs = serving.serving_rows(_in_range(combined_from_tables(spark, root), start, end))
+                             end: date | str | None = None, out_dir: str | None = None,
+                             lake_root: str | None = None) -> DataFrame:
+    """Rebuild the whole serving set for a date range; writes bulk files and the serving table.
+
+    Rows come from the combined layer of ``lake_root``, or are scored from the tables without one.
+    The serving table is replaced whole: dates outside the range are gone afterwards.
+    """
+    docs = serving.serving_rows(_in_range(combined_rows(spark, root, lake_root), start, end))
     out_dir = out_dir or new_work_dir(spark, "reindex")
     staged = f"{out_dir}/staged"
     docs.write.mode("overwrite").parquet(staged)
     final = spark.read.parquet(staged)
     serving.bulk_lines(serving.serving_bulk(final)).write.mode("overwrite").text(f"{out_dir}/bulk")
-    final.write.mode("overwrite").partitionBy("date").parquet(f"{out_dir}/serving")
+    (final.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date")
+     .parquet(f"{out_dir}/serving"))
     return spark.read.schema(final.schema).parquet(f"{out_dir}/serving").select(*serving.SERVING_COLUMNS)
 
 
@@ -79,7 +86,9 @@ def upsert_serving(spark: SparkSession, new_docs: DataFrame, serving_path: str,
     staged = spark.read.parquet(staged_path)
     try:
         current = spark.read.parquet(serving_path)
-    except Exception:
+    except AnalysisException as exc:
+        if not lake.never_written(exc):
+            raise
         current = None
     if current is None:
         merged = staged
@@ -102,7 +111,7 @@ def publish_serving_upsert(spark: SparkSession, root: str, existing: DataFrame |
     work = new_work_dir(spark, "upsert")
     serving_path = serving_path or f"{work}/serving"
     if existing is not None:
-        existing.write.mode("overwrite").partitionBy("date").parquet(serving_path)
+        existing.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date").parquet(serving_path)
     docs = serving.serving_rows(_in_range(combined_from_tables(spark, root), start, end))
     out = upsert_serving(spark, docs, serving_path, f"{work}/stage")
     return out.select("doc_id", "date", "depression_index", "mood_category")

@@ -15,9 +15,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    # Small shuffles (a day's scores, a date-partitioned write) still spread over the cores;
-    # large ones are sized by the advisory partition size as usual.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -3,9 +3,9 @@
 Layout under a lake root (any Hadoop URI)::
 
     raw/charts/source=<s>/fetch_day=<d>/        chart documents, JSON lines
-    raw/weather/fetch_day=<d>/                  weather documents, JSON lines
+    raw/weather/producer=<p>/fetch_day=<d>/     weather documents, JSON lines
     raw/payloads/fetch_date=<d>/                landed API responses, Parquet
-    raw/quarantine/fetch_date=<d>/              undecodable responses with a reason, Parquet
+    raw/quarantine/source=<s>/fetch_date=<d>/   undecodable responses with a reason, Parquet
     formatted/charts/source=<s>/fetch_date=<d>/ formatted tracks, Parquet
     formatted/weather/fetch_date=<d>/           formatted weather days, Parquet
     formatted/charts_neutral/fetch_date=<d>/    tracks under the neutral cleaning, Parquet
@@ -42,16 +42,14 @@ class Dataset:
 
 
 RAW_CHARTS = Dataset("raw", "charts", "json", ["source", "fetch_day"], "fetch_day")
-RAW_WEATHER = Dataset("raw", "weather", "json", ["fetch_day"], "fetch_day")
+RAW_WEATHER = Dataset("raw", "weather", "json", ["producer", "fetch_day"], "fetch_day")
 RAW_PAYLOADS = Dataset("raw", "payloads", "parquet", ["fetch_date"], "fetch_date")
 FORMATTED_CHARTS = Dataset("formatted", "charts", "parquet", ["source", "fetch_date"], "fetch_date")
 FORMATTED_WEATHER = Dataset("formatted", "weather", "parquet", ["fetch_date"], "fetch_date")
 FORMATTED_NEUTRAL = Dataset("formatted", "charts_neutral", "parquet", ["fetch_date"], "fetch_date")
-QUARANTINE = Dataset("raw", "quarantine", "parquet", ["fetch_date"], "fetch_date")
+QUARANTINE = Dataset("raw", "quarantine", "parquet", ["source", "fetch_date"], "fetch_date")
 COMBINED = Dataset("combined", "combined", "parquet", ["date"], "date")
 
-ALL_DATASETS = [RAW_CHARTS, RAW_WEATHER, RAW_PAYLOADS, FORMATTED_CHARTS, FORMATTED_WEATHER, COMBINED]
-
 # Stored chart document: the raw chart plus its landed path and each track's position.
 STORED_TRACK = T.StructType([T.StructField("position", T.IntegerType())] + list(S.CHART_TRACK.fields))
 STORED_CHART = T.StructType([
@@ -61,7 +59,8 @@ STORED_CHART = T.StructType([
     T.StructField("country_name", T.StringType()), T.StructField("weather_mood", T.StringType()),
     T.StructField("source", T.StringType()), T.StructField("fetch_day", T.DateType()),
 ])
-STORED_WEATHER = T.StructType(list(S.RAW_WEATHER.fields) + [T.StructField("fetch_day", T.DateType())])
+STORED_WEATHER = T.StructType(list(S.RAW_WEATHER.fields) + [
+    T.StructField("producer", T.StringType()), T.StructField("fetch_day", T.DateType())])
 
 
 def write_layer(df: DataFrame, root: str, ds: Dataset, max_records_per_file: int = 1_000_000,
@@ -82,6 +81,40 @@ def write_layer(df: DataFrame, root: str, ds: Dataset, max_records_per_file: int
         writer.parquet(ds.path(root))
 
 
+def never_written(exc: AnalysisException) -> bool:
+    """Whether a read failed because nothing was written yet; every other failure must stop the job."""
+    # UNABLE_TO_INFER_SCHEMA: only empty writes happened
+    return "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc)
+
+
+def clear_withdrawn(spark: SparkSession, root: str, ds: Dataset, dates: Sequence[date | str], current: DataFrame) -> None:
+    """Empty the stored partitions of ``dates`` that ``current`` has no rows for, as when input was withdrawn."""
+    stored = read_layer(spark, root, ds, dates)
+    if stored is None:
+        return
+    gone = stored.select(*ds.partitions).distinct().join(current.select(*ds.partitions).distinct(), ds.partitions, "left_anti")
+    for row in gone.collect():
+        folder = "/".join(f"{p}={row[p]}" for p in ds.partitions)
+        stored.limit(0).drop(*ds.partitions).write.mode("overwrite").format(ds.fmt).save(f"{ds.path(root)}/{folder}")
+
+
+def read_landed_charts(spark: SparkSession, path: str) -> DataFrame:
+    """Chart documents as they land, one JSON object in each ``<source>/<yyyy-MM-dd>/<region>.json``.
+
+    The result has the shape of the stored raw charts, for ``flatten_charts``.
+    """
+    docs = spark.read.schema(S.RAW_CHART).option("multiLine", True).option("recursiveFileLookup", True).json(path)
+    docs = docs.withColumn("file_path", F.col("_metadata.file_path"))
+    return docs.withColumn("source", F.coalesce("source", F.nullif(F.regexp_extract("file_path", r"([^/]+)/[^/]+/[^/]+$", 1), F.lit("")))).withColumn(
+        "tracks", F.transform("tracks", lambda t, i: t.withField("position", i.cast("int")))).withColumn(
+        "fetch_day", F.coalesce(C.path_date("file_path"), C.text_date("fetch_date"))).drop("country", "city")
+
+
+def read_landed_weather(spark: SparkSession, path: str) -> DataFrame:
+    """Weather documents as they land: files that hold one JSON object or an array of them."""
+    return weather_for_landing(spark.read.schema(S.RAW_WEATHER).option("multiLine", True).option("recursiveFileLookup", True).json(path))
+
+
 def read_layer(spark: SparkSession, root: str, ds: Dataset, dates: Sequence[date | str] | None = None) -> DataFrame | None:
     """Scan a dataset (None if absent); a date filter prunes partitions at planning time."""
     path = ds.path(root)
@@ -93,8 +126,7 @@ def read_layer(spark: SparkSession, root: str, ds: Dataset, dates: Sequence[date
         else:
             df = spark.read.parquet(path)
     except AnalysisException as exc:
-        # PATH_NOT_FOUND: never written; UNABLE_TO_INFER_SCHEMA: only empty writes happened
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+        if never_written(exc):
             return None
         raise
     df = df.withColumn(ds.date_column, F.col(ds.date_column).cast("date"))
@@ -133,8 +165,12 @@ def flatten_charts(docs: DataFrame) -> DataFrame:
 
 
 def weather_for_landing(docs: DataFrame) -> DataFrame:
-    """Weather documents with the partition column of the raw layer."""
-    return docs.withColumn("fetch_day", C.text_date("fetch_date"))
+    """Weather documents with the partition columns of the raw layer.
+
+    Archive and forecast documents of a day are kept apart, so that a job replaces only its own.
+    """
+    producer = F.when(F.col("source") == "archive", "archive").otherwise("forecast")
+    return docs.withColumn("producer", producer).withColumn("fetch_day", C.text_date("fetch_date"))
 
 
 def union_days(frames: Sequence[DataFrame]) -> DataFrame:

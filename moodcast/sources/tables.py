@@ -41,21 +41,3 @@ def landed_payloads(spark: SparkSession, root: str) -> DataFrame:
 def bulk_responses(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "bulk_responses")
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy per-row work when the scan is too coarse.
-
-    A large table scans as many splits and is left alone; a table stored
-    as one or a few row groups would otherwise be parsed by one task.
-    Streaming frames are returned unchanged.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without a local SparkContext: keep the scan as it is
-        return df
-    if splits < parallelism:
-        return df.repartition(parallelism)
-    return df

@@ -63,12 +63,11 @@ def test_backfill_reports_dates_without_city_rows(spark, sf001, scratch_dir):
     import pandas as pd
     import pyarrow as pa
     import pyarrow.parquet as pq
-    import shutil
     import tempfile
 
     root = tempfile.mkdtemp(prefix="tables-")
-    for name in ("chart_entries", "weather_docs", "city_places"):
-        shutil.copy(f"{sf001}/{name}.parquet", f"{root}/{name}.parquet")
+    for name in ("weather_docs", "city_places"):
+        pq.write_table(pq.read_table(f"{sf001}/{name}.parquet"), f"{root}/{name}.parquet")
     entries = pq.read_table(f"{sf001}/chart_entries.parquet")
     extra = entries.to_pandas().head(1).copy()
     # an invented Last.fm chart for a region without cities, on a day that has weather
@@ -79,6 +78,42 @@ def test_backfill_reports_dates_without_city_rows(spark, sf001, scratch_dir):
     out = {str(r.date): r.rows_written for r in lake_jobs.backfill_missing_dates(
         spark, root, "2026-03-19", "2026-03-21", lake_root=scratch_dir).collect()}
     assert out["2026-03-20"] == 0 and out["2026-03-19"] > 0
+    again = lake_jobs.backfill_missing_dates(spark, root, "2026-03-19", "2026-03-21", lake_root=scratch_dir)
+    assert again.collect() == []
+
+
+def test_daily_run_keeps_other_dates_and_clears_withdrawn_input(spark, sf001, scratch_dir):
+    import tempfile
+
+    run = lambda root, day: {r.city for r in lake_jobs.daily_city_mood_run(spark, root, day, lake_root=scratch_dir).collect()}
+    served = lambda: {str(r.date) for r in spark.read.parquet(f"{scratch_dir}/serving/current").select("date").distinct().collect()}
+    assert run(sf001, "2026-03-19") and run(sf001, "2026-03-20")
+    assert served() == {"2026-03-19", "2026-03-20"}
+    root = tempfile.mkdtemp(prefix="tables-")
+    entries = spark.read.parquet(f"{sf001}/chart_entries.parquet")
+    entries.where("file_path not like '%2026-03-20%'").write.parquet(f"{root}/chart_entries.parquet")
+    spark.read.parquet(f"{sf001}/weather_docs.parquet").write.parquet(f"{root}/weather_docs.parquet")
+    assert not run(root, "2026-03-20")
+    assert served() == {"2026-03-19"}
+
+
+def test_ingest_jobs_keep_each_others_documents_and_rejects(spark, sf001, scratch_dir):
+    from moodcast.plans import ingest
+    from moodcast.sources import lake
+
+    archive = ingest.ingest_weather_archive(spark, sf001, lake_root=scratch_dir)
+    ingest.ingest_weather_forecast(spark, sf001, lake_root=scratch_dir)
+    ingest.ingest_top_tracks(spark, sf001, lake_root=scratch_dir)
+    stored = lake.read_layer(spark, scratch_dir, lake.RAW_WEATHER)
+    assert stored.where("producer = 'archive'").count() == archive.count()
+    assert stored.where("producer = 'forecast'").count() > 0
+    lake_jobs.format_weather_layer(spark, scratch_dir)
+    days = lake.read_layer(spark, scratch_dir, lake.FORMATTED_WEATHER).select("city", "fetch_date").distinct()
+    assert archive.select("city", "date").distinct().join(days.withColumnRenamed("fetch_date", "date"), ["city", "date"], "left_anti").count() == 0
+    rejects = lake.read_layer(spark, scratch_dir, lake.QUARANTINE)
+    expected = ingest.payloads.quarantine(ingest.tables.landed_payloads(spark, sf001)).where(
+        "source in ('archive', 'forecast', 'current', 'top_tracks')")
+    assert rejects.count() == expected.count()
 
 
 def test_replicate_counts_match_and_rerun_is_stable(spark, sf001, scratch_dir):

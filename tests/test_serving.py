@@ -105,3 +105,9 @@ def test_empty_range_reindex_and_upsert(spark, sf001, scratch_dir):
                                             out_dir=f"{scratch_dir}/r").count() == 0
     assert serving.publish_serving_upsert(spark, sf001, None, "2030-01-01", "2030-01-02",
                                           serving_path=f"{scratch_dir}/s").count() == 0
+
+
+def test_reindex_replaces_the_serving_table_whole(spark, sf001, scratch_dir):
+    serving.reindex_search_documents(spark, sf001, "2026-03-10", "2026-03-14", out_dir=scratch_dir)
+    out = serving.reindex_search_documents(spark, sf001, "2026-03-11", "2026-03-12", out_dir=scratch_dir)
+    assert {str(r.date) for r in out.select("date").distinct().collect()} == {"2026-03-11", "2026-03-12"}
