@@ -78,10 +78,13 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None, id_col: str
         sample = _sample(docs, text_col)
         found = sample.select(F.explode(candidates(sample, words, text_col, path_col)).alias("c")).select("c.*")
         findings = stage(evident_findings(found).select(*FEATURES, "label").limit(SAMPLE_FINDINGS), "findings")
-    if findings.agg(F.count_distinct("label")).first()[0] < 2:
+    counts = {r["label"]: r["count"] for r in findings.groupBy("label").count().collect()}
+    if len(counts) < 2:
         probability = "CAST(c.assigned AS DOUBLE)"
     else:
-        probability = score_sql(fit(RandomForestRegressor(numTrees=20, maxDepth=5, seed=1), findings, list(FEATURES)), [f"c.{f}" for f in FEATURES])
+        # as many of either kind, or the rarer one would score low however clear it is
+        true, false = (findings.where(F.col("label") == label).orderBy(F.xxhash64(*FEATURES)).limit(min(counts.values())) for label in (1.0, 0.0))
+        probability = score_sql(fit(RandomForestRegressor(numTrees=20, maxDepth=5, seed=1), true.union(false), list(FEATURES)), [f"c.{f}" for f in FEATURES])
     rows = docs.select(F.col(id_col).alias("doc_id"), F.explode(candidates(docs, words, text_col, path_col)).alias("c"))
     return rows.withColumn("probability", F.expr(probability)).where(
         (F.col("probability") >= 0.5) & _mixed(F.col("c.value"))).select(
