@@ -286,3 +286,29 @@ def chart_with_fallback(tracks: DataFrame, cities: DataFrame, fallback: str = "g
     picked = charts.withColumnRenamed("region", "chart_region")
     return chosen.join(picked, ["chart_region", "fetch_date"], "inner").select(
         "city", "region", "fetch_date", "chart_region", "position", "track_id", "valence", "energy")
+
+
+def _song_key() -> list[F.Column]:
+    return [_normalized_title(F.col("name")).alias("title"), _normalized_title(F.get("artists", 0)).alias("artist")]
+
+
+def song_features(entries: DataFrame) -> DataFrame:
+    """Every song charted on Spotify with its mean audio features over all its entries.
+
+    Features between 0 and 1 are clamped; missing ones are left out of the mean, not counted as 0.
+    """
+    measures = [*UNIT_FEATURES, "tempo", "loudness"]
+    rows = distinct_entries(_of_source(entries, "spotify"), ["name", "artists", *measures])
+    known = {f: F.when(F.col(f).isNotNull(), C.clamp01(f)) if f in UNIT_FEATURES else F.col(f) for f in measures}
+    songs = rows.select(*_song_key(), *[c.alias(f) for f, c in known.items()])
+    return songs.where(F.col("title").isNotNull() & F.col("artist").isNotNull()).groupBy("title", "artist").agg(
+        F.count(F.lit(1)).alias("entries"), *[C.exact_mean(f).alias(f) for f in measures])
+
+
+def matched_mood(entries: DataFrame, songs: DataFrame) -> DataFrame:
+    """Per Last.fm chart: its tracks, those whose song has a valence in ``songs``, and the mean of these."""
+    rows = distinct_entries(_of_source(entries, "lastfm"), ["region", "fetch_date", "name", "artists"])
+    matched = rows.select("region", "fetch_date", *_song_key()).join(
+        songs.select("title", "artist", "valence"), ["title", "artist"], "left")
+    return matched.groupBy("region", "fetch_date").agg(
+        F.count(F.lit(1)).alias("tracks"), F.count("valence").alias("matched"), C.exact_mean("valence").alias("avg_valence"))

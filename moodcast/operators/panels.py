@@ -23,10 +23,10 @@ def _day(value: date | str) -> Column:
     return F.lit(str(value)).cast("date")
 
 
-def panel_rows(combined: DataFrame, start: date | str | None = None, end: date | str | None = None,
-               cities: Sequence[str] | None = None) -> DataFrame:
-    """Shared panel filter: CDI present, optional inclusive date range and city list."""
-    rows = combined.where(F.col("depression_index").isNotNull())
+def in_selection(combined: DataFrame, start: date | str | None = None, end: date | str | None = None,
+                 cities: Sequence[str] | None = None) -> DataFrame:
+    """Rows in an optional inclusive date range and list of cities."""
+    rows = combined
     if start is not None:
         rows = rows.where(F.col("date") >= _day(start))
     if end is not None:
@@ -36,6 +36,12 @@ def panel_rows(combined: DataFrame, start: date | str | None = None, end: date |
     return rows
 
 
+def panel_rows(combined: DataFrame, start: date | str | None = None, end: date | str | None = None,
+               cities: Sequence[str] | None = None) -> DataFrame:
+    """Shared panel filter: CDI present, optional inclusive date range and city list."""
+    return in_selection(combined.where(F.col("depression_index").isNotNull()), start, end, cities)
+
+
 def top_keys(per_key: DataFrame, key: str, metric: str, n: int) -> DataFrame:
     """The n keys with the highest metric, ties by key ascending (at most n rows)."""
     return per_key.orderBy(F.desc(metric), F.asc(key)).limit(n).select(key, F.lit(True).alias("_top"))

@@ -125,3 +125,20 @@ def failed_documents(responses: DataFrame) -> DataFrame:
         "doc_id", F.col("a.status").cast("int").alias("status"),
         F.get_json_object("a.error", "$.type").alias("error_type"),
         F.col("a.batch_id").alias("last_batch_id"), F.col("a.sent_at").alias("last_sent_at"))
+
+
+def index_repairs(expected: DataFrame, attempts: DataFrame, index: str = INDEX_NAME) -> DataFrame:
+    """Documents to index or delete so that the index holds exactly ``expected``, each with its bulk action ``line``.
+
+    ``attempts`` are the items of :func:`bulk_items`; of each document only its latest attempt and whether any
+    succeeded are kept before the two sides meet.
+    """
+    tried = attempts.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
+        F.max_by(F.col("error").isNotNull(), F.struct("sent_at", "batch_id", "pos")).alias("failed"),
+        F.bool_or(F.col("error").isNull()).alias("indexed"))
+    reason = (F.when(F.col("action").isNull(), F.when(F.col("indexed"), "orphan"))
+              .when(F.col("failed").isNull(), "unconfirmed").when(F.col("failed"), "failed"))
+    delete = F.to_json(F.struct(F.struct(F.lit(index).alias("_index"), F.col("doc_id").alias("_id")).alias("delete")))
+    return expected.join(tried, "doc_id", "full").withColumn("reason", reason).where("reason is not null").select(
+        "doc_id", F.when(F.col("reason") == "orphan", "delete").otherwise("index").alias("action"), "reason", "document",
+        F.coalesce("action", delete).alias("line"))

@@ -159,3 +159,53 @@ def ols(df: DataFrame, target: str = "depression_index", features: Sequence[str]
     key_types = ", ".join(f"{k} {moments.schema[k].dataType.simpleString()}" for k in by)
     schema = (key_types + ", " if key_types else "") + "term string, coefficient double, r2 double"
     return moments.mapInPandas(_solver(list(by), list(features)), schema)
+
+
+def _within_solver(features: Sequence[str]):
+    k = len(features)
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for rec in pdf.to_dict("records"):
+                n, groups = int(rec["n"]), int(rec["groups"])
+                coef, err = [None] * k, [None] * k
+                df = n - groups - k
+                if df >= 1:
+                    sxx = np.array([[rec[f"sxx_{min(i, j)}_{max(i, j)}"] for j in range(k)] for i in range(k)], dtype=float)
+                    sxy = np.array([rec[f"sxy_{i}"] for i in range(k)], dtype=float)
+                    scale = np.sqrt(np.diag(sxx))
+                    if np.all(scale > 0) and np.linalg.eigvalsh(sxx / np.outer(scale, scale)).min() > 1e-10:
+                        beta = np.linalg.solve(sxx, sxy)
+                        rest = rec["syy"] - float(beta @ sxy)
+                        # what is left of an exact fit is rounding error
+                        rest = rest if rest > 1e-13 * rec["syy"] else 0.0
+                        coef = [float(b) for b in beta]
+                        err = [float(e) for e in np.sqrt(np.diag(np.linalg.inv(sxx)) * rest / df)]
+                out += [(f, c, e, n, groups) for f, c, e in zip(features, coef, err)]
+            yield pd.DataFrame(out, columns=["measure", "coefficient", "std_error", "n", "groups"])
+
+    return solve
+
+
+def within_groups_ols(df: DataFrame, target: str, features: Sequence[str], group: str) -> DataFrame:
+    """Least squares of ``target`` on ``features`` with an intercept per group: one row per feature.
+
+    Rows with a null are left out. Only deviations from the group's means matter, and their products add up over
+    groups, so one aggregated row per group is all that is combined. Without a unique fit, or without spare
+    observations, coefficient, error, t and p are null; t and p are null too if the fit is exact.
+    """
+    rows = df.select(group, target, *features).dropna()
+    pairs = {"syy": (target, target)}
+    for i, a in enumerate(features):
+        pairs[f"sxy_{i}"] = (a, target)
+        pairs |= {f"sxx_{i}_{j}": (a, features[j]) for j in range(i, len(features))}
+    per_group = rows.groupBy(group).agg(F.count(F.lit(1)).alias("n"), *[
+        (F.covar_pop(a, b) * F.count(F.lit(1))).alias(name) for name, (a, b) in pairs.items()])
+    total = per_group.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("groups"),
+                          *[F.sum(name).alias(name) for name in pairs])
+    fit = total.mapInPandas(_within_solver(list(features)),
+                            "measure string, coefficient double, std_error double, n bigint, groups bigint")
+    with_t = fit.withColumn("t", F.when(F.col("std_error") > 0, F.col("coefficient") / F.col("std_error")))
+    return with_t.select("measure", "coefficient", "std_error", "t",
+                         C.t_two_sided_p("t", F.col("n") - F.col("groups") - len(features)).alias("p"), "n", "groups")

@@ -11,10 +11,14 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from moodcast.functions import columns as C
-from moodcast.operators import panels, stats
-from moodcast.plans.combined import combined_rows
+from moodcast.operators import panels, serving, stats
+from moodcast.plans.combined import city_mood_daily, combined_rows
+from moodcast.session import new_work_dir
+from moodcast.sources import lake
 
 
 def _panel(spark: SparkSession, root: str, start: date | str | None = None, end: date | str | None = None,
@@ -126,3 +130,47 @@ def weather_regression_by_city(spark: SparkSession, root: str, lake_root: str |
     """The weather regression fitted per city."""
     return stats.ols(combined_rows(spark, root, lake_root), by=["city"])
 
+
+def _measures(view: DataFrame, name: str, item: str | None, dated: bool) -> DataFrame:
+    """A view in long form: one row per numeric column that is not part of its key."""
+    metrics = [f.name for f in view.schema.fields if isinstance(f.dataType, T.NumericType)]
+    cells = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics]))
+    return view.select(F.lit(name).alias("view"), (F.col(item) if item else F.lit("")).alias("item"),
+                       (F.col("date") if dated else F.lit(None).cast("date")).alias("date"), cells.alias("cell")).select(
+        "view", "item", "date", "cell.*")
+
+
+def dashboard_refresh(spark: SparkSession, root: str, start: date | str | None = None, end: date | str | None = None,
+                      cities: Sequence[str] | None = None, lake_root: str | None = None) -> DataFrame:
+    """All dashboard panels and study statistics under one filter, written in long form to ``dashboard`` in the lake.
+
+    Everything comes from the stored combined layer (scored and stored first if no lake is given), of which only the
+    dates in range are read. Of a city-day stored by several runs the latest run counts.
+    """
+    if lake_root is None:
+        lake_root = new_work_dir(spark, "lake")
+        city_mood_daily(spark, root, lake_root=lake_root)
+    stored = panels.in_selection(combined_rows(spark, root, lake_root), start, end, cities)
+    rows = serving.latest_by_key(stored, ["city", "date"], [F.col("computation_date")]).persist()
+    shown = panels.panel_rows(rows)
+    contrast = stats.rainy_vs_dry(rows)
+    views = [
+        _measures(panels.map_points(shown).drop("color"), "map_points", "doc_id", False),
+        _measures(panels.index_by_city(shown), "index_by_city", "city", False),
+        _measures(panels.index_over_time(shown), "index_over_time", "series", True),
+        _measures(panels.index_extremes(shown), "index_extremes", None, False),
+        _measures(panels.rain_vs_index(shown), "rain_vs_index", None, True),
+        _measures(panels.mood_distribution(shown), "mood_distribution", "mood_category", False),
+        _measures(panels.city_summary(shown), "city_summary", "city", False),
+        _measures(panels.index_calendar(shown), "index_calendar", "city", True),
+        _measures(stats.pearson(rows), "pearson_table", "measure", False),
+        _measures(contrast.drop("var_rainy", "var_dry"), "rainy_vs_dry", None, False),
+        _measures(stats.pooled_ttest(contrast).select("t", "df", "p"), "two_sample_ttest", None, False),
+        _measures(stats.ols(rows), "weather_regression", "term", False),
+    ]
+    path = f"{lake_root.rstrip('/')}/dashboard"
+    try:
+        lake.union_days(views).write.mode("overwrite").partitionBy("view").option("partitionOverwriteMode", "static").parquet(path)
+    finally:
+        rows.unpersist()
+    return spark.read.parquet(path).select("view", "item", "date", "metric", "value")

@@ -98,21 +98,30 @@ def clear_withdrawn(spark: SparkSession, root: str, ds: Dataset, dates: Sequence
         stored.limit(0).drop(*ds.partitions).write.mode("overwrite").format(ds.fmt).save(f"{ds.path(root)}/{folder}")
 
 
+def _read_landed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """JSON files over many lines, with their path; a file that is not valid JSON gives one row of nulls."""
+    docs = spark.read.schema(schema).option("multiLine", True).option("recursiveFileLookup", True).json(path)
+    return docs.withColumn("file_path", F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))))
+
+
 def read_landed_charts(spark: SparkSession, path: str) -> DataFrame:
     """Chart documents as they land, one JSON object in each ``<source>/<yyyy-MM-dd>/<region>.json``.
 
-    The result has the shape of the stored raw charts, for ``flatten_charts``.
+    The result has the shape of the stored raw charts, for ``flatten_charts``. Tracks that carry no position take
+    their place in the array.
     """
-    docs = spark.read.schema(S.RAW_CHART).option("multiLine", True).option("recursiveFileLookup", True).json(path)
-    docs = docs.withColumn("file_path", F.col("_metadata.file_path"))
-    return docs.withColumn("source", F.coalesce("source", F.nullif(F.regexp_extract("file_path", r"([^/]+)/[^/]+/[^/]+$", 1), F.lit("")))).withColumn(
-        "tracks", F.transform("tracks", lambda t, i: t.withField("position", i.cast("int")))).withColumn(
-        "fetch_day", F.coalesce(C.path_date("file_path"), C.text_date("fetch_date"))).drop("country", "city")
+    fields = [T.StructField("tracks", T.ArrayType(STORED_TRACK)) if f.name == "tracks" else f for f in S.RAW_CHART.fields]
+    docs = _read_landed(spark, path, T.StructType(fields))
+    source = F.nullif(F.regexp_extract("file_path", r"([^/]+)/[^/]+/[^/]+$", 1), F.lit(""))
+    placed = F.transform("tracks", lambda t, i: t.withField("position", F.coalesce(t["position"], i.cast("int"))))
+    return docs.withColumns({
+        "source": F.coalesce("source", source), "tracks": placed,
+        "fetch_day": F.coalesce(C.path_date("file_path"), C.text_date("fetch_date"))}).drop("country", "city")
 
 
 def read_landed_weather(spark: SparkSession, path: str) -> DataFrame:
     """Weather documents as they land: files that hold one JSON object or an array of them."""
-    return weather_for_landing(spark.read.schema(S.RAW_WEATHER).option("multiLine", True).option("recursiveFileLookup", True).json(path))
+    return weather_for_landing(_read_landed(spark, path, S.RAW_WEATHER))
 
 
 def read_layer(spark: SparkSession, root: str, ds: Dataset, dates: Sequence[date | str] | None = None) -> DataFrame | None:
