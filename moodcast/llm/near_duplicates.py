@@ -34,9 +34,9 @@ ORDERS, DEPTH = 8, 8
 VALUES = ORDERS * DEPTH
 #: Next neighbours looked at in each order.
 REACH = 2
-#: Share of equal MinHash values that makes neighbours candidates, for links at a similarity of 0.85: a linked pair
-#: falls below with a chance of 1 in 50,000.
-CANDIDATE_AGREEMENT = 0.65
+#: How far, in standard deviations, the share of equal MinHash values of candidates may fall below the similarity of
+#: links: a linked pair falls further with a chance of 1 in 50,000.
+SLACK = 4.5
 #: Most sets, and shingles in them, that one comparison holds (about 150 MB).
 MOST_SETS, MOST_SHINGLES = 2048, 4_000_000
 
@@ -44,7 +44,7 @@ _FACTORS = np.random.default_rng(7).integers(0, 1 << 31, VALUES, dtype=np.uint32
 _SKETCH = "doc_id long, text_key long, n_shingles long, set_id binary, signature binary"
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85) -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
     Documents are linked if ``100 * intersection >= percent * union`` for their shingle sets. ``component_id`` is the
@@ -56,7 +56,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return grouped.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85) -> DataFrame:
+def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
     """``docs`` with one row of each near-duplicate group, as it is; rows whose text has no words all stay.
 
     The row with the group's smallest id stays. Where several rows have it, or none has an id, the texts' hashes
@@ -83,7 +83,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataF
     sets = stage(
         sketches.where("set_id is not null").groupBy("set_id", "signature", "n_shingles")
         .agg(F.min("doc_id").alias("least_id"), F.min(F.struct("doc_id", "text_key")).alias("source")), "sets")
-    clusters = connected_components(sets.transform(_candidates))
+    clusters = connected_components(_candidates(sets, percent))
     clustered = stage(sets.join(clusters.withColumnRenamed("node", "set_id"), "set_id"), "clustered")
     links = _confirmed(rows, clustered, percent)
     groups = connected_components(links).select(F.col("node").alias("set_id"), "component")
@@ -129,13 +129,20 @@ def _forest(sets: DataFrame) -> DataFrame:
     return sets.withColumn("order", orders).withColumn("signature", _in_order(F.col("signature"), F.col("order")))
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
+def _candidates(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of neighbours in any order whose signatures agree enough for a link at ``percent``."""
+    similar = percent / 100
+    agreement = similar - SLACK * (similar * (1 - similar) / VALUES) ** 0.5
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _neighbours(batches, agreement)
+
     trees = _forest(sets.select("set_id", "signature"))
     sorted_trees = trees.repartitionByRange("order", "signature").sortWithinPartitions("order", "signature")
-    return sorted_trees.select("order", "signature", "set_id").mapInArrow(_neighbours, "a binary, b binary").distinct()
+    return sorted_trees.select("order", "signature", "set_id").mapInArrow(neighbours, "a binary, b binary").distinct()
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _neighbours(batches: Iterator[pa.RecordBatch], agreement: float) -> Iterator[pa.RecordBatch]:
     """Pairs of near rows of one order whose signatures agree enough."""
     before: pa.Table | None = None
     for batch in batches:
@@ -146,7 +153,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = np.frombuffer(b"".join(table.column("signature").to_pylist()), ">u2").reshape(-1, VALUES)
         first, second = [], []
         for step in range(1, min(REACH, len(ids) - 1) + 1):
-            near = (values[step:] == values[:-step]).mean(axis=1) >= CANDIDATE_AGREEMENT
+            near = (values[step:] == values[:-step]).mean(axis=1) >= agreement
             at = np.flatnonzero(near & (orders[step:] == orders[:-step]))
             first.extend(ids[at])
             second.extend(ids[at + step])

@@ -38,8 +38,8 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
-    """The near-duplicate component of every document and whether the document stays."""
-    return near_duplicates(_table(spark, tables, "documents"))
+    """The component of every document over links at a similarity of 0.85, and whether the document stays."""
+    return near_duplicates(_table(spark, tables, "documents"), percent=85)
 
 
 def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
