@@ -26,34 +26,17 @@ def index_daily_documents(spark: SparkSession, root: str, day: date | str | None
                           out_dir: str | None = None) -> DataFrame:
     """One date's search documents; writes bulk NDJSON and replaces the serving set with that date.
 
-    The date defaults to the latest combined date. Returns the documents
-    read back from the bulk files.
+    The date defaults to the latest combined date. Returns the documents as
+    stored; the bulk files are made from these.
     """
     combined = combined_from_tables(spark, root)
     target = F.lit(str(day)).cast("date") if day is not None else combined.agg(F.max("date")).scalar()
     docs = serving.search_documents(combined.where(F.col("date") == target))
     out_dir = out_dir or new_work_dir(spark, "index")
-    serving.bulk_lines(docs).write.mode("overwrite").text(f"{out_dir}/bulk")
     docs.write.mode("overwrite").parquet(f"{out_dir}/serving")
-    return read_bulk(spark, f"{out_dir}/bulk")
-
-
-def read_bulk(spark: SparkSession, path: str) -> DataFrame:
-    """Bulk NDJSON files back to (doc_id, action, document), pairing adjacent lines.
-
-    Each file is read whole, so an action line is always paired with the
-    document line that follows it.
-    """
-    return _pair_lines(spark.read.text(path, wholetext=True))
-
-
-def _pair_lines(files: DataFrame) -> DataFrame:
-    lines = (files.where(F.length("value") > 0)
-             .select(F.split(F.regexp_replace("value", "\n$", ""), "\n").alias("ls")))
-    idx = F.sequence(F.lit(0), F.size("ls") - 2, F.lit(2))
-    pairs = lines.select(F.explode(F.transform(idx, lambda i: F.struct(
-        F.get("ls", i).alias("action"), F.get("ls", i + 1).alias("document")))).alias("p"))
-    return pairs.select(F.get_json_object("p.action", "$.index._id").alias("doc_id"), "p.action", "p.document")
+    stored = spark.read.schema(docs.schema).parquet(f"{out_dir}/serving")
+    serving.bulk_lines(stored).write.mode("overwrite").text(f"{out_dir}/bulk")
+    return stored
 
 
 def reindex_search_documents(spark: SparkSession, root: str, start: date | str | None = None,
