@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 
 
 def fit(estimator, rows: DataFrame, features: list[str]):
-    """Fit a tree ensemble on numeric columns and the column ``label``."""
+    """Fit a tree ensemble on numeric columns, the column ``label`` and, if the estimator names one, its weight column."""
+    weights = [estimator.getWeightCol()] if estimator.isDefined("weightCol") and estimator.getWeightCol() else []
     return estimator.setFeaturesCol("features").setLabelCol("label").fit(
-        VectorAssembler(inputCols=features, outputCol="features").transform(rows).select("features", "label"))
+        VectorAssembler(inputCols=features, outputCol="features").transform(rows).select("features", "label", *weights))
 
 
 def score_sql(model, features: list[str]) -> str:
