@@ -6,7 +6,7 @@
    share the longest prefix any set offers, so the prefix depth adapts to how dense each region is. Neighbours
    whose signatures roughly agree are candidates; connected candidates form a cluster.
 3. Texts of clustered sets are read again, and all sets of a cluster are compared exactly with a matrix product of
-   their shingles. Clusters too large for one task are cut into runs of each sorted order, which overlap by half.
+   their shingles. Clusters too large for one task are dealt into blocks, and every two blocks are compared.
 4. Confirmed links give the connected components.
 
 Pairs are compared inside tasks and only a spanning star of each group of linked sets leaves them, so the rows
@@ -164,46 +164,46 @@ def _neighbours(batches: Iterator[pa.RecordBatch], agreement: float) -> Iterator
 def _confirmed(rows: DataFrame, clustered: DataFrame, percent: int) -> DataFrame:
     """Links between the sets of each cluster, as stars."""
     source = F.col("source")
-    wanted = clustered.select(source["text_key"].alias("text_key"), source["doc_id"].alias("from_id"), "set_id", "component", "signature")
+    wanted = clustered.select(source["text_key"].alias("text_key"), source["doc_id"].alias("from_id"), "set_id", "component")
     listed = may_contain(bloom_filter(wanted.select("text_key")), F.col("text_key"))
     found = rows.where(listed).join(wanted, "text_key").where(F.col("doc_id").eqNullSafe(F.col("from_id")))
     sizes = clustered.groupBy("component").agg(F.count("*").alias("n_sets"), F.sum("n_shingles").alias("n_all"))
-    large = (F.col("n_sets") > MOST_SETS) | (F.col("n_all") > MOST_SHINGLES)
-    texts = stage(found.select("set_id", "component", "signature", "text").join(sizes.select("component", large.alias("large")), "component"), "cluster-texts")
+    filled = F.greatest(F.col("n_sets") / MOST_SETS, F.col("n_all") / MOST_SHINGLES)
+    # two blocks fill a comparison; a tenth more of them, as hashes deal unevenly
+    blocks = F.when(filled > 1, F.ceil(2.2 * filled)).otherwise(1).cast("long").alias("blocks")
+    texts = stage(found.select("set_id", "component", "text").join(sizes.select("component", blocks), "component"), "cluster-texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _compare(batches, percent)
 
-    whole = texts.where("not large").repartition("component").sortWithinPartitions("component", "set_id")
-    runs = _forest(texts.where("large")).repartitionByRange("component", "order", "signature").sortWithinPartitions("component", "order", "signature")
+    whole = texts.where("blocks = 1").repartition("component").sortWithinPartitions("component", "set_id")
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
+    dealt = texts.where("blocks > 1").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).where("own != other")
+    dealt = dealt.withColumn("pair", F.least("own", "other") * F.col("blocks") + F.greatest("own", "other"))
+    dealt = dealt.repartition("component", "pair").sortWithinPartitions("component", "pair", "set_id")
     columns = ["component", "set_id", "text"]
-    return whole.select(*columns, F.lit(0).alias("order")).mapInArrow(compare, "a binary, b binary").union(
-        runs.select(*columns, "order").mapInArrow(compare, "a binary, b binary"))
+    return whole.select(*columns, F.lit(0).cast("long").alias("pair")).mapInArrow(compare, "a binary, b binary").union(
+        dealt.select(*columns, "pair").mapInArrow(compare, "a binary, b binary"))
 
 
 def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Compare the sets of each run of rows with the same component and order."""
-    run, held, names, sets = None, 0, [], []
+    """Compare the sets of each run of rows with the same component and pair of blocks."""
+    run, names, sets = None, [], []
 
     def linked() -> pa.RecordBatch:
         pairs = [(names[i], names[j]) for i, j in stars(sets, percent)]
         return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.binary()) for k in (0, 1)], ["a", "b"])
 
     for batch in batches:
-        keys = zip(batch.column("component").to_pylist(), batch.column("order").to_pylist(), batch.column("set_id").to_pylist(), strict=True)
-        for (component, order, name), shingles in zip(keys, shingle_sets(batch.column("text")), strict=True):
-            if (component, order) != run:
+        keys = zip(batch.column("component").to_pylist(), batch.column("pair").to_pylist(), batch.column("set_id").to_pylist(), strict=True)
+        for (component, pair, name), shingles in zip(keys, shingle_sets(batch.column("text")), strict=True):
+            if (component, pair) != run:
                 yield linked()
-                run, held, names, sets = (component, order), 0, [], []
-            elif len(sets) >= 2 and (len(sets) >= MOST_SETS or held + len(shingles) > MOST_SHINGLES):
-                yield linked()
-                names, sets = names[len(names) // 2 :], sets[len(sets) // 2 :]
-                held = sum(map(len, sets))
+                run, names, sets = (component, pair), [], []
             if names and names[-1] == name:
                 continue
             names.append(name)
             sets.append(shingles)
-            held += len(shingles)
     yield linked()
 
 
