@@ -1,4 +1,4 @@
-"""Secrets in whole texts: long tokens are candidates, a random forest removes the false ones.
+"""Secrets in whole texts: long tokens and values after a secret's name are candidates, a random forest removes the false ones.
 
 The forest sees a token's length and make-up, how often it changes between letters and digits, how much of it common
 words cover, the document's path and the words before it. It learns from labelled findings.
@@ -14,8 +14,12 @@ from moodcast.llm.spans import find_spans
 from moodcast.llm.staging import stage
 from moodcast.llm.trees import fit, score_sql
 
-CANDIDATE = r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{16,}+"
-ASSIGNED = r"""(?i)(?:token|secret|passw(?:or)?d|(?:api|access|private)[ _-]?key)["']? *[:=] *["']?$"""
+NAME = r"""(?i:token|secret|passw(?:or)?d|(?:api|access|private)[ _-]?key)["']? {0,4}[:=] {0,4}"""
+# Values of any length after a secret's name, in quotes or up to the next space, but no function calls; and long tokens
+# anywhere. A token ends at an equals sign, unless that only fills it up.
+CANDIDATE = (rf"""(?<={NAME}["'])[^\s"']++|(?<={NAME})(?![A-Za-z_][A-Za-z0-9_.]*+\()[^\s"'<>,;:=][^\s"'<>,;]*(?<![.)])"""
+             r"|(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}+(?:={1,2}(?![A-Za-z0-9_+/=-]))?")
+ASSIGNED = rf"""{NAME}["']?$"""
 TEST_PATH = "(?i)test|example|sample|fixture|mock"
 FEATURES = ("n_chars", "changes", "digits", "capitals", "in_words", "test_path", "assigned")
 #: One text in so many gives findings and common words to learn from; so many of them at most are used.

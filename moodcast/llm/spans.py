@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Characters before a match that are kept as its context.
+#: Characters before a match that are kept as its context, earlier matches included.
 CONTEXT = 24
 
 
@@ -14,18 +14,22 @@ def find_spans(text: Column, pattern: str) -> Column:
 
     The text is divided at the matches; the lengths of what lies between them and of the matches add up to positions.
     """
+    def last(text: Column) -> Column:
+        return F.right(text, F.lit(CONTEXT))
+
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pieces = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values)), values, lambda gap, value: F.struct(
-        F.char_length(gap).alias("gap"), F.right(gap, F.lit(CONTEXT)).alias("before"), value.alias("value")))
+        F.char_length(gap).alias("gap"), last(gap).alias("before"), value.alias("value")))
     found = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
 
     def add(sum_: Column, piece: Column) -> Column:
         start = sum_["at"] + piece["gap"]
         end = start + F.char_length(piece["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"), piece["before"].alias("before"))
-        return F.struct(end.alias("at"), F.concat(sum_["found"], F.array(span)).alias("found"))
+        before = last(F.concat(sum_["last"], piece["before"]))
+        span = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"), before.alias("before"))
+        return F.struct(end.alias("at"), last(F.concat(before, piece["value"])).alias("last"), F.concat(sum_["found"], F.array(span)).alias("found"))
 
-    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), found.alias("found")), add, lambda sum_: sum_["found"])
+    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), F.lit("").alias("last"), found.alias("found")), add, lambda sum_: sum_["found"])
 
 
 def replace_spans(text: Column, spans: Column, label: str = "kind") -> Column:
