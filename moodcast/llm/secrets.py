@@ -22,13 +22,14 @@ CANDIDATE = (rf"""(?<={NAME}["'])[^\s"']++|(?<={NAME})(?![A-Za-z_][A-Za-z0-9_.]*
 ASSIGNED = rf"""{NAME}["']?$"""
 TEST_PATH = "(?i)test|example|sample|fixture|mock"
 FEATURES = ("n_chars", "changes", "digits", "capitals", "in_words", "test_path", "assigned")
-#: One text in so many gives findings and common words to learn from; so many of them at most are used.
-SAMPLE_SHARE, SAMPLE_FINDINGS, COMMON_WORDS = 4, 20_000, 300
+#: One text in so many gives findings to learn from; so many of them at most are used.
+SAMPLE_SHARE, SAMPLE_FINDINGS = 4, 20_000
+COMMON_WORDS = 300
 
 
 def common_words(docs: DataFrame, text_col: str = "text") -> str:
-    """A pattern for the most frequent words of four letters or more in the sample."""
-    words = _sample(docs, text_col).select(F.explode(F.regexp_extract_all(F.lower(text_col), F.lit(r"\b[a-z]{4,12}\b"), F.lit(0))).alias("word"))
+    """A pattern for the most frequent words of four letters or more in all texts."""
+    words = docs.select(F.explode(F.regexp_extract_all(F.lower(text_col), F.lit(r"\b[a-z]{4,12}\b"), F.lit(0))).alias("word"))
     frequent = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(COMMON_WORDS).collect()
     return "|".join(sorted((r["word"] for r in frequent), key=lambda w: (-len(w), w))) or "(?!)"
 
