@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,13 @@ from moodcast.llm.contamination import find_benchmark_items
 from moodcast.llm.near_duplicates import near_duplicates
 from moodcast.llm.personal_data import find_personal_data, listed
 from moodcast.llm.quality import quality_report
+from moodcast.llm.resampling import resample
 from moodcast.llm.secrets import find_secrets
 from moodcast.llm.sharding import balanced_shards
+from moodcast.llm.staging import stage
 from moodcast.llm.tokens import count_tokens, encode_texts, vocabulary_file
 from moodcast.llm.url_filters import judge_urls
+from moodcast.llm.vector_codes import compress
 
 SHARDS = 40
 TOKEN_LIMIT = 2048
@@ -75,3 +80,19 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 def token_budgets(spark: SparkSession, tables: str) -> DataFrame:
     """The number of tokens of every document and whether it exceeds 2,048."""
     return count_tokens(_table(spark, tables, "documents"), vocabulary_file("word_bpe_49k.json")).withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def vector_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Every usable vector as eight code bytes with its error, the error of its label, and the codebooks' digest."""
+    coded, books = compress(_table(spark, tables, "embeddings"), keep=["label"])
+    coded = stage(coded, "codes")
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents with their weight towards the benchmark's texts; the drawn 5% have a rank."""
+    sample = resample(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+    return sample.select("doc_id", "n_features", "weight", "score", "rank")
