@@ -1,8 +1,8 @@
 """A blocked Bloom filter made and asked with SQL functions.
 
-Each key sets four bits in one 64-bit block, so a lookup touches one array element. The filter has a fixed
-number of blocks whatever the number of keys: its size is known in advance, and a list that outgrows it only
-lets more keys through. Callers must confirm what passes.
+Each key sets four bits in one 64-bit block, so a lookup touches one array element. The number of blocks follows the
+number of keys up to a known limit; a list that outgrows even that only lets more keys through. Callers must confirm
+what passes.
 """
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: 2**15 blocks take 256 kB and hold about 130,000 keys with under 2% false positives.
-BLOCKS = 1 << 15
+#: Blocks of a filter at least and at most: from 8 kB to 8 MB. One block holds four keys with under 2% false positives.
+FEWEST_BLOCKS, MOST_BLOCKS = 1 << 10, 1 << 20
 
 
 def _block(key: Column, blocks: int) -> Column:
@@ -28,8 +28,15 @@ def _bits(key: Column) -> Column:
     return mask
 
 
-def bloom_filter(keys: DataFrame, blocks: int = BLOCKS) -> Column:
-    """The filter over the one 64-bit hash column of ``keys``, as a scalar subquery."""
+def sized_filter(keys: DataFrame) -> tuple[Column, int]:
+    """The filter over the one 64-bit hash column of ``keys``, and its number of blocks, which follows their count."""
+    blocks = 1 << max(0, keys.count() // 4).bit_length()
+    blocks = min(max(blocks, FEWEST_BLOCKS), MOST_BLOCKS)
+    return bloom_filter(keys, blocks), blocks
+
+
+def bloom_filter(keys: DataFrame, blocks: int) -> Column:
+    """The filter with so many ``blocks`` over the one 64-bit hash column of ``keys``, as a scalar subquery."""
     key = F.col(keys.columns[0])
     filled = keys.where(key.isNotNull()).groupBy(_block(key, blocks).alias("block")).agg(F.bit_or(_bits(key)).alias("bits"))
     every = keys.sparkSession.range(blocks).select(F.col("id").cast("int").alias("block"))
@@ -37,7 +44,7 @@ def bloom_filter(keys: DataFrame, blocks: int = BLOCKS) -> Column:
     return words.agg(F.transform(F.array_sort(F.collect_list(F.struct("block", "bits"))), lambda w: w["bits"])).scalar()
 
 
-def may_contain(words: Column, key: Column, blocks: int = BLOCKS) -> Column:
+def may_contain(words: Column, blocks: int, key: Column) -> Column:
     """False only if ``key`` was certainly not among the filter's keys."""
     bits = _bits(key)
     return F.get(words, _block(key, blocks)).bitwiseAND(bits) == bits

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodcast.llm.bloom import bloom_filter, may_contain
+from moodcast.llm.bloom import may_contain, sized_filter
 from moodcast.llm.components import connected_components
 from moodcast.llm.rows import parted, without_rows
 from moodcast.llm.shingles import shingle_sets
@@ -165,7 +165,7 @@ def _confirmed(rows: DataFrame, clustered: DataFrame, percent: int) -> DataFrame
     """Links between the sets of each cluster, as stars."""
     source = F.col("source")
     wanted = clustered.select(source["text_key"].alias("text_key"), source["doc_id"].alias("from_id"), "set_id", "component")
-    listed = may_contain(bloom_filter(wanted.select("text_key")), F.col("text_key"))
+    listed = may_contain(*sized_filter(wanted.select("text_key")), F.col("text_key"))
     found = rows.where(listed).join(wanted, "text_key").where(F.col("doc_id").eqNullSafe(F.col("from_id")))
     sizes = clustered.groupBy("component").agg(F.count("*").alias("n_sets"), F.sum("n_shingles").alias("n_all"))
     filled = F.greatest(F.col("n_sets") / MOST_SETS, F.col("n_all") / MOST_SHINGLES)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodcast.llm.contamination import find_benchmark_items
+from moodcast.llm.jaccard_join import similar_texts
 from moodcast.llm.near_duplicates import near_duplicates
 from moodcast.llm.personal_data import find_personal_data, listed
 from moodcast.llm.quality import quality_report
@@ -82,6 +83,11 @@ def token_budgets(spark: SparkSession, tables: str) -> DataFrame:
     return count_tokens(_table(spark, tables, "documents"), vocabulary_file("word_bpe_49k.json")).withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def similar_text_classes(spark: SparkSession, tables: str) -> DataFrame:
+    """The class of every document over links at a similarity of 0.85 in four-word shingles."""
+    return similar_texts(_table(spark, tables, "documents"))
+
+
 def vector_codes(spark: SparkSession, tables: str) -> DataFrame:
     """Every usable vector as eight code bytes with its error, the error of its label, and the codebooks' digest."""
     coded, books = compress(_table(spark, tables, "embeddings"), keep=["label"])

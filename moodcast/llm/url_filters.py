@@ -1,8 +1,8 @@
 """Allow and block rules for URLs: a blocked Bloom filter in front of an exact hash join.
 
 A rule names a host and the beginning of a path. A URL can only match a rule whose host is its own host or a parent
-domain, and whose path is one of the beginnings of its own path that rules have lengths for. These few combinations
-are its keys. Keys that the filter lets through are joined with the rules, which removes its false positives.
+domain, and whose path is one of the beginnings of its own path; only numbers of names and lengths that rules have are
+tried. These few combinations are its keys. Keys that the filter lets through are joined with the rules, which removes its false positives.
 """
 
 from __future__ import annotations
@@ -10,10 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodcast.llm.bloom import bloom_filter, may_contain
-
-#: Names in a host that are tried as parent domains, from the right; DNS allows 127.
-MOST_NAMES = 127
+from moodcast.llm.bloom import may_contain, sized_filter
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -39,17 +36,18 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     """
     rules = rules.select("host", "path", "verdict").where("host is not null and path is not null").distinct()
     lengths = rules.agg(F.collect_set(F.char_length("path"))).scalar()
-    passed = bloom_filter(rules.select(_key(F.col("host"), F.col("path"))))
+    name_counts = rules.agg(F.collect_set(F.size(F.split("host", r"\.")))).scalar()
+    passed = sized_filter(rules.select(_key(F.col("host"), F.col("path"))))
     host, path = host_and_path(F.col(url_col))
     rows = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
 
     # every distinct address is looked up once, so a page that is linked a million times costs one lookup
-    addresses = rows.select("host", "path").distinct().withColumn("lengths", lengths)
+    addresses = rows.select("host", "path").distinct().withColumn("lengths", lengths).withColumn("name_counts", name_counts)
     names = F.split("host", r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.least(F.size(names), F.lit(MOST_NAMES))), lambda n: F.array_join(F.slice(names, -n, n), "."))
+    hosts = F.transform(F.filter("name_counts", lambda n: n <= F.size(names)), lambda n: F.array_join(F.slice(names, -n, n), "."))
     starts = F.transform(F.filter("lengths", lambda n: n <= F.char_length("path")), lambda n: F.substring(F.col("path"), F.lit(1), n))
     keys = F.flatten(F.transform(hosts, lambda h: F.transform(starts, lambda p: F.struct(h.alias("host"), p.alias("path")))))
-    looked_up = addresses.select("host", "path", F.explode(keys).alias("hit")).where(may_contain(passed, _key(F.col("hit.host"), F.col("hit.path"))))
+    looked_up = addresses.select("host", "path", F.explode(keys).alias("hit")).where(may_contain(*passed, _key(F.col("hit.host"), F.col("hit.path"))))
 
     rule = F.concat(F.col("r.host"), F.col("r.path"))
     best = looked_up.alias("u").join(rules.alias("r"), (F.col("u.hit.host") == F.col("r.host")) & (F.col("u.hit.path") == F.col("r.path"))).groupBy("u.host", "u.path").agg(
