@@ -7,9 +7,9 @@ shingles come first, and what a set is indexed by depends on its prefix:
 - where common shingles reach into the prefix, it is extended by one and they are indexed in pairs, because a single
   common shingle says little. Long sets, for which pairs would be too many, index common shingles one by one.
 
-Candidates are first linked to one set of each index entry, then sets that are still apart are compared with each other.
-A parity bitmap of each set, which bounds how far two sets differ, removes most false candidates; the shingles of the
-whole texts decide about the rest. So a large family of similar texts costs about one comparison a text.
+Sets are first compared with a few heads of their index entries, which connects most of a large family at a few
+comparisons a text. Only sets that are still apart are then compared with each other. A parity bitmap of each set, which
+bounds how far two sets differ, removes most false candidates; the shingles of the whole texts decide about the rest.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodcast.llm.bloom import may_contain, sized_filter
@@ -32,6 +33,10 @@ from moodcast.llm.staging import stage
 COMMON, MOST_COMMON = 64, 1 << 20
 #: Largest set whose common shingles are indexed in pairs.
 PAIRED = 128
+#: How often sets are compared with heads of their index entries, and how many heads entries with the same sets choose.
+TURNS, HEADS = 2, 8
+#: Most sets of an index entry that are compared pair by pair in a join; larger ones are compared in blocks of BLOCK sets.
+FEW, BLOCK = 64, 2048
 _SKETCH = "doc_id long, text_key long, n_shingles long, set_id binary, keys array<long>, parity binary"
 
 
@@ -130,48 +135,141 @@ def _sketch(batches: Iterator[pa.RecordBatch], common: np.ndarray, percent: int,
 def _links(rows: DataFrame, sets: DataFrame, percent: int, width: int) -> DataFrame:
     """Enough confirmed links between sets to connect all that are linked."""
     entries = sets.select("node", "n", F.explode("keys").alias("key"))
-    shared = entries.groupBy("key").agg(F.min(F.struct("node", "n")).alias("head"), F.count("*").alias("times")).where("times > 1").drop("times")
-    entries = stage(entries.join(shared, "key"), "shared-keys")
-    near = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
-    to_head = entries.where("node != head.node").where(near(F.col("n"), F.col("head.n"))).select(F.col("head.node").alias("a"), F.col("node").alias("b"))
-    links = _confirmed(rows, sets, to_head.distinct(), percent, width)
-    groups = connected_components(links)
-    apart = entries.select("key", "node", "n").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = apart.groupBy("key").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed")
-    apart = stage(apart.join(mixed, "key", "left_semi"), "apart")
-    a, b = apart.alias("a"), apart.alias("b")
-    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & near(F.col("a.n"), F.col("b.n")))
-    more = _confirmed(rows, sets, pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), percent, width)
-    return links.union(more)
+    shared = entries.groupBy("key").agg(F.count("*").alias("times")).where("times > 1")
+    apart = stage(entries.join(shared, "key").withColumn("component", F.col("node")), "apart")
+    links = None
+    for turn in range(TURNS):
+        pairs = _with_heads(apart, turn, percent)
+        close = _perhaps(sets, pairs, percent).groupBy("b").agg(F.min_by("a", F.struct("difference", "a")).alias("a")).select("a", "b")
+        new = _surely(rows, sets, close, percent, width)
+        links = new if links is None else links.union(new)
+        apart = _apart(apart, connected_components(links))
+    pairs = _few_by_few(apart, percent).union(_blocks(sets, apart, percent)).distinct()
+    return links.union(_surely(rows, sets, _perhaps(sets, pairs, percent), percent, width))
+
+
+def _near(a: str, b: str, percent: int) -> Column:
+    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+
+
+def _with_heads(apart: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Each set with one set of each of its index entries, of which entries with the same sets choose a few."""
+    place = F.xxhash64("node", F.pmod("key", F.lit(HEADS)), F.lit(turn))
+    heads = apart.groupBy("key").agg(F.min(F.struct(place.alias("place"), "node", "n", "component")).alias("head"))
+    pairs = apart.join(heads, "key").where("component != head.component").where(_near("n", "head.n", percent))
+    return pairs.select(F.col("head.node").alias("a"), F.col("node").alias("b")).distinct()
+
+
+def _apart(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """The index entries whose sets are not all in one component yet."""
+    now = entries.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
+    return stage(now.join(mixed, "key", "left_semi"), "apart")
 
 
-def _confirmed(rows: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int, width: int) -> DataFrame:
-    """Those of the ``pairs`` that are similar."""
+def _few_by_few(apart: DataFrame, percent: int) -> DataFrame:
+    """All pairs of unconnected sets in index entries of at most FEW sets."""
+    few = apart.where(F.col("times") <= FEW)
+    a, b = few.alias("a"), few.alias("b")
+    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & _near("a.n", "b.n", percent))
+    return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
-    def perhaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _blocks(sets: DataFrame, apart: DataFrame, percent: int) -> DataFrame:
+    """Pairs of unconnected sets in larger index entries that their parity maps let through.
+
+    Sets that share such entries form a family. All outside its largest component are compared with the whole family,
+    each once however many entries they share, in blocks that different tasks take.
+    """
+    many = apart.where(F.col("times") > FEW)
+    ties = many.join(many.groupBy("key").agg(F.min("node").alias("low")), "key").select("node", "low").distinct()
+    family = connected_components(ties).withColumnRenamed("component", "family")
+    members = stage(many.select("node", "component").distinct().join(family, "node"), "families")
+    sizes = members.groupBy("family", "component").agg(F.count("*").alias("n_sets")).groupBy("family").agg(
+        F.max_by("component", F.struct("n_sets", "component")).alias("main"), F.max("n_sets").alias("n_main"), F.sum("n_sets").alias("n_all"))
+    down, across = F.ceil((F.col("n_all") - F.col("n_main")) / BLOCK).alias("down"), F.ceil(F.col("n_all") / BLOCK).alias("across")
+    placed = members.join(sizes.select("family", "main", down, across), "family").join(sets.select("node", "n", "parity"), "node")
+    spread = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n))
+    columns = ["family", "node", "component", "n", "parity"]
+    strays = placed.where("component != main").select(*columns, own("down").alias("row"), F.explode(spread("across")).alias("column"), F.lit(True).alias("stray"))
+    others = placed.where("down > 0").select(*columns, F.explode(spread("down")).alias("row"), own("across").alias("column"), F.lit(False).alias("stray"))
+    dealt = strays.union(others).repartition("family", "row", "column").sortWithinPartitions("family", "row", "column")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, held = None, []
         for batch in batches:
-            most = [n - 2 * -(-percent * n // (100 + percent)) for n in batch.column("n").to_pylist()]
-            maps = ([np.frombuffer(m, np.uint8) for m in batch.column(c).to_pylist()] for c in ("one", "other"))
-            near = [least_difference(one, other) <= limit for one, other, limit in zip(*maps, most, strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+            for row in batch.to_pylist():
+                if cell != (row["family"], row["row"], row["column"]):
+                    yield _unconnected(held, percent)
+                    cell, held = (row["family"], row["row"], row["column"]), []
+                held.append(row)
+        yield _unconnected(held, percent)
+
+    return dealt.mapInArrow(compare, "a long, b long")
 
-    def surely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _unconnected(held: list[dict], percent: int) -> pa.RecordBatch:
+    """Pairs of a stray set and another one in a different component that may be similar."""
+    first, second = [], []
+    others = {}
+    for row in held:
+        if not row["stray"]:
+            others.setdefault(len(row["parity"]), []).append(row)
+    for width, rows in others.items():
+        maps = np.frombuffer(b"".join(r["parity"] for r in rows), np.uint8).reshape(-1, width)
+        nodes, components, sizes = (np.array([r[c] for r in rows]) for c in ("node", "component", "n"))
+        folded = maps[:, : width // 2] ^ maps[:, width // 2 :]
+        for stray in held:
+            own = np.frombuffer(stray["parity"], np.uint8)
+            if not stray["stray"] or not width // 2 <= len(own) <= 2 * width:
+                continue
+            if len(own) > width:
+                own = own[:width] ^ own[width:]
+            difference = np.bitwise_count((maps if len(own) == width else folded) ^ own).sum(axis=1, dtype=np.int64)
+            both = sizes + stray["n"]
+            found = nodes[(components != stray["component"]) & (difference <= both - 2 * -(-percent * both // (100 + percent)))]
+            first.extend(np.minimum(found, stray["node"]))
+            second.extend(np.maximum(found, stray["node"]))
+    return pa.RecordBatch.from_arrays([pa.array(first, pa.int64()), pa.array(second, pa.int64())], ["a", "b"])
+
+
+def _beside(pairs: DataFrame, table: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """``pairs`` with the ``columns`` of both nodes."""
+    for end in ("a", "b"):
+        pairs = pairs.join(table.select(F.col("node").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in columns)), end)
+    return pairs.select("a", "b", *(f"{c}_{end}" for c in columns for end in ("a", "b")))
+
+
+def _perhaps(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` that may be similar by their parity maps, with the least ``difference``."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = (a + b for a, b in zip(batch.column("n_a").to_pylist(), batch.column("n_b").to_pylist(), strict=True))
+            most = pa.array([n - 2 * -(-percent * n // (100 + percent)) for n in both], pa.int64())
+            maps = ([np.frombuffer(m, np.uint8) for m in batch.column(c).to_pylist()] for c in ("parity_a", "parity_b"))
+            least = pa.array([least_difference(a, b) for a, b in zip(*maps, strict=True)], pa.int64())
+            kept = pc.less_equal(least, most)
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), least], ["a", "b", "difference"]).filter(kept)
+
+    return _beside(pairs, sets, ("n", "parity")).mapInArrow(check, "a long, b long, difference long")
+
+
+def _surely(rows: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int, width: int) -> DataFrame:
+    """The ``pairs`` that are similar by the shingles of their whole texts."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = []
-            for one, other in zip(*(shingle_sets(batch.column(c), width) for c in ("one", "other")), strict=True):
+            for one, other in zip(*(shingle_sets(batch.column(c), width) for c in ("text_a", "text_b")), strict=True):
                 both = len(np.intersect1d(one, other, assume_unique=True))
                 near.append(100 * both >= percent * (len(one) + len(other) - both))
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-    def beside(table: DataFrame, column: str) -> DataFrame:
-        one = table.select(F.col("node").alias("a"), F.col(column).alias("one"), *(["n"] if column == "parity" else []))
-        other = table.select(F.col("node").alias("b"), F.col(column).alias("other"), *([F.col("n").alias("m")] if column == "parity" else []))
-        return (close if column == "text" else pairs).join(one, "a").join(other, "b")
-
-    close = beside(sets, "parity").select("a", "b", "one", "other", (F.col("n") + F.col("m")).alias("n")).mapInArrow(perhaps, "a long, b long")
-    close = stage(close, "candidates")
-    nodes = close.select(F.col("a").alias("node")).union(close.select("b")).distinct()
+    pairs = stage(pairs.select("a", "b"), "candidates")
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     wanted = stage(sets.join(nodes, "node").select("node", F.col("source.text_key").alias("text_key"), F.col("source.doc_id").alias("from_id")), "wanted")
     found = rows.where(may_contain(*sized_filter(wanted.select("text_key")), F.col("text_key"))).join(wanted, "text_key").where(F.col("doc_id").eqNullSafe(F.col("from_id")))
     texts = stage(found.dropDuplicates(["node"]).select("node", "text"), "texts")
-    return stage(beside(texts, "text").select("a", "b", "one", "other").mapInArrow(surely, "a long, b long"), "links")
+    return stage(_beside(pairs, texts, ("text",)).mapInArrow(check, "a long, b long"), "links")

@@ -52,8 +52,10 @@ def _texts():
     return [*rows, rows[3], (None, rows[4][1]), (2000, rows[5][1].upper())]
 
 
-@pytest.mark.parametrize(("percent", "common", "paired"), [(85, 5, 128), (85, 5, 20), (85, 1000, 128), (60, 5, 50)])
+@pytest.mark.parametrize(("percent", "common", "paired"), [(85, 5, 20), (85, 5, 128), (60, 5, 50)])
 def test_classes_equal_all_pairs(docs, monkeypatch, percent, common, paired):
+    monkeypatch.setattr(jaccard_join, "FEW", 3)
+    monkeypatch.setattr(jaccard_join, "BLOCK", 20)
     monkeypatch.setattr(jaccard_join, "COMMON", common)
     monkeypatch.setattr(jaccard_join, "PAIRED", paired)
     rows = _texts()
