@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 #: Characters before a match that are kept as its context, earlier matches included.
 CONTEXT = 24
+#: Matches that are added up at a time: appending to a long array copies it, so each block has a short one of its own.
+BLOCK = 128
 
 
 def find_spans(text: Column, pattern: str) -> Column:
@@ -29,7 +31,14 @@ def find_spans(text: Column, pattern: str) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"), before.alias("before"))
         return F.struct(end.alias("at"), last(F.concat(before, piece["value"])).alias("last"), F.concat(sum_["found"], F.array(span)).alias("found"))
 
-    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), F.lit("").alias("last"), found.alias("found")), add, lambda sum_: sum_["found"])
+    def add_block(sum_: Column, block: Column) -> Column:
+        # an array of one element holds the block's sum, so that it is evaluated once
+        inside = F.array(F.aggregate(block, F.struct(sum_["at"].alias("at"), sum_["last"].alias("last"), found.alias("found")), add))
+        return F.get(F.transform(inside, lambda b: F.struct(b["at"].alias("at"), b["last"].alias("last"), F.concat(sum_["found"], b["found"]).alias("found"))), F.lit(0))
+
+    last_block = F.floor(F.greatest(F.size(pieces) - 1, F.lit(0)) / BLOCK).cast("int")
+    blocks = F.transform(F.array(pieces), lambda all_: F.transform(F.sequence(F.lit(0), last_block), lambda i: F.slice(all_, i * BLOCK + 1, F.lit(BLOCK))))
+    return F.aggregate(F.get(blocks, F.lit(0)), F.struct(F.lit(0).alias("at"), F.lit("").alias("last"), found.alias("found")), add_block, lambda sum_: sum_["found"])
 
 
 def replace_spans(text: Column, spans: Column, label: str = "kind") -> Column:
