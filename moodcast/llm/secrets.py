@@ -18,9 +18,9 @@ from moodcast.llm.spans import find_spans
 from moodcast.llm.trees import fit, score_sql
 
 NAME = r"""[A-Za-z0-9_-]*?(?i:token|secret|passw(?:or)?d|(?:api|access|private)[ _-]?key)["']? {0,4}[:=] {0,4}"""
-# A name with its value, in quotes or up to the next space, but no function calls; and long tokens anywhere. A token ends
+# A name with its value (a word before a sign is looked at first, as few are), in quotes or up to the next space, but no function calls; and long tokens anywhere. A token ends
 # at an equals sign, unless that only fills it up.
-CANDIDATE = (rf"""(?<![A-Za-z0-9_-]){NAME}(?:["'][^\s"']++|(?![A-Za-z_][A-Za-z0-9_.]*+\()[^\s"'<>,;:=][^\s"'<>,;]*(?<![.)]))"""
+CANDIDATE = (rf"""(?<![A-Za-z0-9_-])(?=[A-Za-z0-9_-]++(?: [Kk][Ee][Yy])?["']? {{0,4}}[:=]){NAME}(?:["'][^\s"']++|(?![A-Za-z_][A-Za-z0-9_.]*+\()[^\s"'<>,;:=][^\s"'<>,;]*(?<![.)]))"""
              r"|(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}+(?:={1,2}(?![A-Za-z0-9_+/=-]))?")
 #: What of a candidate is not its value.
 ASSIGNED = rf"""^{NAME}(?:["'](?=[^\s"'])|(?=[^\s"'<>,;:=]))"""

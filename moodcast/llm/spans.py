@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,8 +21,8 @@ def find_spans(text: Column, pattern: str) -> Column:
     def last(text: Column) -> Column:
         return F.right(text, F.lit(CONTEXT))
 
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pieces = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values)), values, lambda gap, value: F.struct(
+    # one gap more than matches: the text after the last one, which is dropped
+    pieces = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda gap, value: F.struct(
         F.char_length(gap).alias("gap"), last(gap).alias("before"), value.alias("value")))
     found = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
 
@@ -32,13 +34,20 @@ def find_spans(text: Column, pattern: str) -> Column:
         return F.struct(end.alias("at"), last(F.concat(before, piece["value"])).alias("last"), F.concat(sum_["found"], F.array(span)).alias("found"))
 
     def add_block(sum_: Column, block: Column) -> Column:
-        # an array of one element holds the block's sum, so that it is evaluated once
-        inside = F.array(F.aggregate(block, F.struct(sum_["at"].alias("at"), sum_["last"].alias("last"), found.alias("found")), add))
-        return F.get(F.transform(inside, lambda b: F.struct(b["at"].alias("at"), b["last"].alias("last"), F.concat(sum_["found"], b["found"]).alias("found"))), F.lit(0))
+        inside = F.aggregate(block, F.struct(sum_["at"].alias("at"), sum_["last"].alias("last"), found.alias("found")), add)
+        return _once(inside, lambda b: F.struct(b["at"].alias("at"), b["last"].alias("last"), F.concat(sum_["found"], b["found"]).alias("found")))
+
+    def in_blocks(all_: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(all_) - 1, F.lit(1)), F.lit(BLOCK))
+        return F.transform(starts, lambda i: F.slice(all_, i, F.least(F.lit(BLOCK), F.size(all_) - i)))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("last"), found.alias("found"))
+    return F.aggregate(_once(pieces, in_blocks), start, add_block, lambda sum_: sum_["found"])
+
 
-    last_block = F.floor(F.greatest(F.size(pieces) - 1, F.lit(0)) / BLOCK).cast("int")
-    blocks = F.transform(F.array(pieces), lambda all_: F.transform(F.sequence(F.lit(0), last_block), lambda i: F.slice(all_, i * BLOCK + 1, F.lit(BLOCK))))
-    return F.aggregate(F.get(blocks, F.lit(0)), F.struct(F.lit(0).alias("at"), F.lit("").alias("last"), found.alias("found")), add_block, lambda sum_: sum_["found"])
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` evaluated once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def replace_spans(text: Column, spans: Column, label: str = "kind") -> Column:
