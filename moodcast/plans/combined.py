@@ -21,29 +21,29 @@ def combined_from_tables(spark: SparkSession, root: str, source: str = "lastfm",
     return combine.combine(tracks, own_day, source=source, run_date=run_date)
 
 
-def combined_rows(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
-    """The combined layer of a lake, or the same rows scored from the landed tables if no lake is given."""
+def combined_rows(spark: SparkSession, root: str, lake_root: str | None = None, source: str = "lastfm") -> DataFrame:
+    """One source's rows of a lake's combined layer, or the same scored from the landed tables if no lake is given."""
     if lake_root is None:
-        return combined_from_tables(spark, root)
-    stored = lake.read_layer(spark, lake_root, lake.COMBINED)
-    return combined_from_tables(spark, root).limit(0) if stored is None else stored.select(*combine.COMBINED_COLUMNS)
+        return combined_from_tables(spark, root, source)
+    stored = lake.read_layer(spark, lake_root, lake.COMBINED, source=source)
+    return combined_from_tables(spark, root, source).limit(0) if stored is None else stored.select(*combine.COMBINED_COLUMNS)
 
 
 def city_mood_daily(spark: SparkSession, root: str, source: str = "lastfm",
                     run_date: date | str | None = None, lake_root: str | None = None) -> DataFrame:
     """Flagship: every city-day scored with the City Depression Index.
 
-    Writes the combined table partitioned by date (rewriting a date replaces
-    only that date) and a per-date row-count report next to it, then
-    returns the rows written.
+    Writes the combined table partitioned by source and date (rewriting a date
+    replaces only that source's date) and a per-date row-count report next to
+    it, then returns the rows written.
     """
     lake_root = lake_root or new_work_dir(spark, "lake")
     lake.write_layer(combined_from_tables(spark, root, source, run_date), lake_root, lake.COMBINED)
-    written = lake.read_layer(spark, lake_root, lake.COMBINED)
+    written = lake.read_layer(spark, lake_root, lake.COMBINED, source=source)
     if written is None:
         return combined_from_tables(spark, root, source, run_date).limit(0)
     report = written.groupBy("date").agg(F.count(F.lit(1)).alias("rows"))
-    report.coalesce(1).write.mode("overwrite").parquet(f"{lake_root.rstrip('/')}/reports/combined_rows")
+    report.coalesce(1).write.mode("overwrite").parquet(f"{lake_root.rstrip('/')}/reports/combined_rows/source={source}")
     return written.select(*combine.COMBINED_COLUMNS)
 
 

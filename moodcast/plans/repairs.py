@@ -11,7 +11,6 @@ from moodcast.plans.combined import combined_from_tables
 from moodcast.session import new_work_dir
 from moodcast.sources import lake, tables
 
-SERVED = lake.Dataset("serving", "current", "parquet", ["date"], "date")
 CHANGE_COLUMNS = ["city", "date", "change", "first_index", "final_index", "mood_category"]
 
 
@@ -26,15 +25,15 @@ def publish_first_results(spark: SparkSession, root: str, lake_root: str, source
     docs = on_time(tables.weather_docs(spark, root), C.text_date("fetch_date"))
     tracks = charts.format_charts(entries, source=source, keep=charts.MOOD_INPUTS)
     lake.write_layer(combine.combine(tracks, weather.same_day_weather(docs), source), lake_root, lake.COMBINED)
-    _serve(spark, lake_root, None)
+    _serve(spark, lake_root, source, None)
 
 
-def _serve(spark: SparkSession, lake_root: str, dates: DataFrame | None) -> None:
-    """Rebuild the search documents of ``dates`` (all if None) from the combined layer."""
-    rows = lake.read_layer(spark, lake_root, lake.COMBINED)
+def _serve(spark: SparkSession, lake_root: str, source: str, dates: DataFrame | None) -> None:
+    """Rebuild a source's search documents of ``dates`` (all if None) from the combined layer."""
+    rows = lake.read_layer(spark, lake_root, lake.COMBINED, source=source)
     if rows is not None:
         rows = rows if dates is None else rows.join(dates, "date", "left_semi")
-        lake.write_layer(serving.serving_rows(rows), lake_root, SERVED)
+        lake.write_layer(serving.serving_rows(rows).withColumn("source", F.lit(source)), lake_root, lake.SERVED)
 
 
 def restate_late_days(spark: SparkSession, root: str, source: str = "lastfm", lake_root: str | None = None) -> DataFrame:
@@ -42,14 +41,14 @@ def restate_late_days(spark: SparkSession, root: str, source: str = "lastfm", la
 
     Without ``lake_root``, a lake with the results of punctual runs is made first. Stored rows are compared with the
     score of all rows that have landed by now. Only dates that differ are rewritten, with their search documents, so
-    a second run changes nothing. Returns the city-days whose index was added, removed or changed.
+    a second run changes nothing; scores from other music sources stay as they are. Returns the city-days whose index was added, removed or changed.
     """
     if lake_root is None:
         lake_root = new_work_dir(spark, "lake")
         publish_first_results(spark, root, lake_root, source)
     final = combined_from_tables(spark, root, source)
-    stored = lake.read_layer(spark, lake_root, lake.COMBINED)
-    stored = final.limit(0) if stored is None else stored.where(F.col("source") == source)
+    stored = lake.read_layer(spark, lake_root, lake.COMBINED, source=source)
+    stored = final.limit(0) if stored is None else stored
 
     values = [c for c in combine.COMBINED_COLUMNS if c not in ("city", "date", "computation_date")]
     first = stored.select("city", "date", F.struct(*values).alias("first"))
@@ -67,9 +66,9 @@ def restate_late_days(spark: SparkSession, root: str, source: str = "lastfm", la
     lake.write_layer(final.join(dates, "date", "left_semi"), lake_root, lake.COMBINED)
     emptied = [r["date"] for r in dates.join(final.select("date"), "date", "left_anti").collect()]
     if emptied:
-        for dataset in (lake.COMBINED, SERVED):
-            lake.clear_withdrawn(spark, lake_root, dataset, emptied, final)
-    _serve(spark, lake_root, dates)
+        for dataset in (lake.COMBINED, lake.SERVED):
+            lake.clear_withdrawn(spark, lake_root, dataset, emptied, final, source)
+    _serve(spark, lake_root, source, dates)
     return changes.where(F.col("change").isNotNull()).select(*CHANGE_COLUMNS)
 
 

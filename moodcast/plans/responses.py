@@ -57,12 +57,12 @@ def city_mood_from_responses(spark: SparkSession, root: str, lake_root: str | No
     own_day = days.where(F.col("weather_date") == F.col("fetch_date"))
     lake.write_layer(combine.combine(tracks, own_day, "spotify"), lake_root, lake.COMBINED)
     scored = read_back(spark, lake_root, lake.COMBINED, combine.COMBINED_COLUMNS,
-                       lambda: combine.combine(tracks, own_day, "spotify"))
+                       lambda: combine.combine(tracks, own_day, "spotify"), source="spotify")
     origin = own_day.select("city", F.col("fetch_date").alias("date"), "weather_source")
     scored = scored.join(origin, ["city", "date"])
 
     documents = serving.search_documents(scored.select(*combine.COMBINED_COLUMNS))
     day = F.substring_index("doc_id", "_", -1).alias("date")
-    (documents.select(F.concat_ws("\n", "action", "document").alias("value"), day).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("date").text(f"{lake_root.rstrip('/')}/serving/bulk"))
+    lines = documents.select(F.concat_ws("\n", "action", "document").alias("value"), F.lit("spotify").alias("source"), day)
+    lake.write_layer(lines, lake_root, lake.BULK, rebalance=False)
     return scored.select(*OUTPUT)

@@ -48,7 +48,10 @@ FORMATTED_CHARTS = Dataset("formatted", "charts", "parquet", ["source", "fetch_d
 FORMATTED_WEATHER = Dataset("formatted", "weather", "parquet", ["fetch_date"], "fetch_date")
 FORMATTED_NEUTRAL = Dataset("formatted", "charts_neutral", "parquet", ["fetch_date"], "fetch_date")
 QUARANTINE = Dataset("raw", "quarantine", "parquet", ["source", "fetch_date"], "fetch_date")
-COMBINED = Dataset("combined", "combined", "parquet", ["date"], "date")
+# Scores and what is served from them, apart for each music source: a job for one never touches the other's.
+COMBINED = Dataset("combined", "combined", "parquet", ["source", "date"], "date")
+SERVED = Dataset("serving", "current", "parquet", ["source", "date"], "date")
+BULK = Dataset("serving", "bulk", "text", ["source", "date"], "date")
 
 # Stored chart document: the raw chart plus its landed path and each track's position.
 STORED_TRACK = T.StructType([T.StructField("position", T.IntegerType())] + list(S.CHART_TRACK.fields))
@@ -78,7 +81,7 @@ def write_layer(df: DataFrame, root: str, ds: Dataset, max_records_per_file: int
     if ds.fmt == "json":
         writer.json(ds.path(root))
     else:
-        writer.parquet(ds.path(root))
+        writer.format(ds.fmt).save(ds.path(root))
 
 
 def never_written(exc: AnalysisException) -> bool:
@@ -87,9 +90,13 @@ def never_written(exc: AnalysisException) -> bool:
     return "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc)
 
 
-def clear_withdrawn(spark: SparkSession, root: str, ds: Dataset, dates: Sequence[date | str], current: DataFrame) -> None:
-    """Empty the stored partitions of ``dates`` that ``current`` has no rows for, as when input was withdrawn."""
-    stored = read_layer(spark, root, ds, dates)
+def clear_withdrawn(spark: SparkSession, root: str, ds: Dataset, dates: Sequence[date | str], current: DataFrame,
+                    source: str | None = None) -> None:
+    """Empty the stored partitions of ``dates`` that ``current`` has no rows for, as when input was withdrawn.
+
+    With ``source``, only that source's partitions.
+    """
+    stored = read_layer(spark, root, ds, dates, source)
     if stored is None:
         return
     gone = stored.select(*ds.partitions).distinct().join(current.select(*ds.partitions).distinct(), ds.partitions, "left_anti")
@@ -124,8 +131,9 @@ def read_landed_weather(spark: SparkSession, path: str) -> DataFrame:
     return weather_for_landing(_read_landed(spark, path, S.RAW_WEATHER))
 
 
-def read_layer(spark: SparkSession, root: str, ds: Dataset, dates: Sequence[date | str] | None = None) -> DataFrame | None:
-    """Scan a dataset (None if absent); a date filter prunes partitions at planning time."""
+def read_layer(spark: SparkSession, root: str, ds: Dataset, dates: Sequence[date | str] | None = None,
+               source: str | None = None) -> DataFrame | None:
+    """Scan a dataset (None if absent); filters on dates and source prune partitions at planning time."""
     path = ds.path(root)
     try:
         if ds is RAW_CHARTS:
@@ -133,7 +141,7 @@ def read_layer(spark: SparkSession, root: str, ds: Dataset, dates: Sequence[date
         elif ds is RAW_WEATHER:
             df = spark.read.schema(STORED_WEATHER).json(path)
         else:
-            df = spark.read.parquet(path)
+            df = spark.read.format(ds.fmt).load(path)
     except AnalysisException as exc:
         if never_written(exc):
             return None
@@ -141,7 +149,7 @@ def read_layer(spark: SparkSession, root: str, ds: Dataset, dates: Sequence[date
     df = df.withColumn(ds.date_column, F.col(ds.date_column).cast("date"))
     if dates is not None:
         df = df.where(F.col(ds.date_column).isin([F.lit(str(d)).cast("date") for d in dates]))
-    return df
+    return df if source is None else df.where(F.col("source") == source)
 
 
 def nest_charts(entries: DataFrame) -> DataFrame:

@@ -4,15 +4,15 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from moodcast.plans import combined, lake_jobs
+from moodcast.plans import combined, lake_jobs, repairs
 from moodcast.sources import lake
 from tests.helpers import assert_frames_match
 
 
 def test_rewrite_replaces_only_its_date(spark, scratch_dir):
-    day1 = spark.createDataFrame([("a", date(2026, 5, 1), 1.0)], "city string, date date, v double")
-    day2 = spark.createDataFrame([("a", date(2026, 5, 2), 2.0), ("b", date(2026, 5, 2), 3.0)],
-                                 "city string, date date, v double")
+    schema = "source string, city string, date date, v double"
+    day1 = spark.createDataFrame([("lastfm", "a", date(2026, 5, 1), 1.0)], schema)
+    day2 = spark.createDataFrame([("lastfm", "a", date(2026, 5, 2), 2.0), ("lastfm", "b", date(2026, 5, 2), 3.0)], schema)
     lake.write_layer(day1, scratch_dir, lake.COMBINED)
     lake.write_layer(day2, scratch_dir, lake.COMBINED)
     lake.write_layer(day2, scratch_dir, lake.COMBINED)
@@ -97,6 +97,42 @@ def test_daily_run_keeps_other_dates_and_clears_withdrawn_input(spark, sf001, sc
     assert served() == {"2026-03-19"}
 
 
+def _tables_without(spark, root, condition):
+    """A copy of the tables without the chart entries that meet a condition."""
+    import tempfile
+
+    copy = tempfile.mkdtemp(prefix="tables-")
+    spark.read.parquet(f"{root}/chart_entries.parquet").where(f"NOT ({condition})").write.parquet(f"{copy}/chart_entries.parquet")
+    spark.read.parquet(f"{root}/weather_docs.parquet").write.parquet(f"{copy}/weather_docs.parquet")
+    return copy
+
+
+def test_withdrawing_one_source_leaves_no_rest_of_it_and_keeps_the_other(spark, sf001, scratch_dir):
+    day = "2026-03-20"
+    run = lambda root, source: {tuple(r) for r in lake_jobs.daily_city_mood_run(spark, root, day, source, scratch_dir).collect()}
+    assert run(sf001, "lastfm")
+    spotify = run(sf001, "spotify")
+    withdrawn = _tables_without(spark, sf001, f"source = 'lastfm' AND file_path LIKE '%{day}%'")
+    assert run(withdrawn, "lastfm") == set() and spotify
+    for ds in (lake.RAW_CHARTS, lake.FORMATTED_CHARTS, lake.COMBINED, lake.SERVED, lake.BULK):
+        left = {r[0]: r[1] for r in lake.read_layer(spark, scratch_dir, ds, [day]).groupBy("source").count().collect()}
+        assert set(left) == {"spotify"}, ds.name
+    assert run(withdrawn, "spotify") == spotify
+
+
+def test_both_sources_are_backfilled_into_one_lake(spark, sf001, scratch_dir):
+    span = ("2026-03-05", "2026-03-08")
+    run = lambda source: {str(r.date): r.rows_written for r in lake_jobs.backfill_missing_dates(spark, sf001, *span, source, lake_root=scratch_dir).collect()}
+    expected = {source: {str(r.date): r["count"] for r in combined.combined_from_tables(spark, sf001, source).where(
+        F.col("date").between(*span)).groupBy("date").count().collect()} for source in ("lastfm", "spotify")}
+    assert run("lastfm") == expected["lastfm"] and run("spotify") == expected["spotify"]
+    before = {tuple(r) for r in lake.read_layer(spark, scratch_dir, lake.COMBINED, source="lastfm").collect()}
+    assert run("lastfm") == {} and run("spotify") == {}
+    assert repairs.restate_late_days(spark, _tables_without(spark, sf001, "source = 'spotify' AND file_path LIKE '%2026-03-06%'"), "spotify", scratch_dir).count() > 0
+    assert {tuple(r) for r in lake.read_layer(spark, scratch_dir, lake.COMBINED, source="lastfm").collect()} == before
+    assert lake.read_layer(spark, scratch_dir, lake.COMBINED, ["2026-03-06"], "spotify").isEmpty()
+
+
 def test_ingest_jobs_keep_each_others_documents_and_rejects(spark, sf001, scratch_dir):
     from moodcast.plans import ingest
     from moodcast.sources import lake

@@ -57,7 +57,7 @@ def test_restated_layer_equals_final_scores_and_stays(spark, sf001, scratch_dir)
     final = combined.combined_from_tables(spark, sf001).drop("computation_date")
     stored = lake.read_layer(spark, scratch_dir, lake.COMBINED).select(*final.columns)
     assert stored.exceptAll(final).isEmpty() and final.exceptAll(stored).isEmpty()
-    served = lake.read_layer(spark, scratch_dir, repairs.SERVED)
+    served = lake.read_layer(spark, scratch_dir, lake.SERVED)
     indexed = {(r.doc_id, r.mood_category) for r in served.collect()}
     assert indexed == {(f"{r.city}_{r.date}", r.mood_category) for r in final.collect()}
     assert repairs.restate_late_days(spark, sf001, lake_root=scratch_dir).isEmpty()
