@@ -312,3 +312,30 @@ def matched_mood(entries: DataFrame, songs: DataFrame) -> DataFrame:
         songs.select("title", "artist", "valence"), ["title", "artist"], "left")
     return matched.groupBy("region", "fetch_date").agg(
         F.count(F.lit(1)).alias("tracks"), F.count("valence").alias("matched"), C.exact_mean("valence").alias("avg_valence"))
+
+
+def hit_origins(tracks: DataFrame) -> DataFrame:
+    """Per region, how often it charts a song before other regions do, or after them.
+
+    A song's regions are put in the order of its first day there, so earlier and later ones are counted by rank, not by
+    pairing them.
+    """
+    songs = tracks.where("source = 'spotify' AND track_id IS NOT NULL AND region <> 'global'")
+    starts = songs.groupBy("track_id", "region").agg(F.min("fetch_date").alias("start"))
+    song = Window.partitionBy("track_id")
+    earlier = F.rank().over(song.orderBy("start")) - 1
+    later = F.rank().over(song.orderBy(F.desc("start"))) - 1
+    placed = starts.select("region", earlier.alias("earlier"), later.alias("later"), F.count("*").over(song).alias("regions"),
+                           F.datediff("start", F.min("start").over(song)).alias("delay"))
+    sums = placed.groupBy("region").agg(
+        F.count("*").alias("songs"), F.count_if((F.col("earlier") == 0) & (F.col("regions") > 1)).alias("firsts"), F.sum("later").cast("long").alias("leads"),
+        F.sum("earlier").cast("long").alias("follows"), F.avg("delay").alias("mean_delay"))
+    return sums.select("region", "songs", "firsts", "leads", "follows", F.try_divide("leads", F.col("leads") + F.col("follows")).alias("lead_share"), "mean_delay")
+
+
+def song_spellings(entries: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every title with its lead artist as charted or listed, and how often each source has it."""
+    charted = distinct_entries(entries, ["source", "name", "artists"]).select("source", F.col("name").alias("title"), F.get("artists", 0).alias("artist"))
+    listed = catalog_rows(catalog).select(F.lit("catalog").alias("source"), "title", "artist")
+    return charted.union(listed).where("title IS NOT NULL AND artist IS NOT NULL").groupBy("title", "artist").agg(
+        *(F.count_if(F.col("source") == source).alias(f"{source}_entries") for source in ("spotify", "lastfm", "catalog")))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodcast.functions import columns as C
@@ -103,3 +103,24 @@ def combine(tracks: DataFrame, own_day: DataFrame, source: str = "lastfm",
     mood = region_mood(tracks.where(F.col("source") == source))
     return finalize_combined(score(join_mood_weather(mood, own_day), closed), source, run_date)
 
+
+def index_change_drivers(joined: DataFrame) -> DataFrame:
+    """Each city's change of the index since the day before, split into what music, rain, clouds and humidity brought.
+
+    The index is a product of a music and a weather factor. The change of one factor counts at the mean of the other's
+    two days, so that the parts add up to the whole change.
+    """
+    terms = joined.select(
+        "city", "date", (1 - F.col("avg_valence")).alias("music"), F.when(F.col("is_rainy"), 0.3).otherwise(0.0).alias("rain"),
+        (F.col("clouds_avg") / 100 * 0.2).alias("clouds"), (F.col("humidity_avg") / 100 * 0.1).alias("humidity"))
+    terms = terms.withColumn("weather", 1 + F.col("rain") + F.col("clouds") + F.col("humidity")).where("music * weather IS NOT NULL")
+    days = Window.partitionBy("city").orderBy("date")
+    parts = ("music", "rain", "clouds", "humidity")
+    both = terms.select("*", F.lag(F.struct("date", "weather", *parts)).over(days).alias("before")).where("datediff(date, before.date) = 1")
+    mean = lambda factor: (F.col(factor) + F.col(f"before.{factor}")) / 2
+    moved = {part: (F.col(part) - F.col(f"before.{part}")) * mean("weather" if part == "music" else "music") for part in parts}
+    change = F.col("music") * F.col("weather") - F.col("before.music") * F.col("before.weather")
+    split = both.select("city", "date", change.alias("change"), *(value.alias(part) for part, value in moved.items()))
+    largest = F.greatest(*(F.abs(part) for part in parts))
+    driver = F.coalesce(*(F.when((largest > 0) & (F.abs(part) == largest), part) for part in parts))
+    return split.withColumn("driver", driver)

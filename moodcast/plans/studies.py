@@ -1,4 +1,5 @@
-"""Studies of music and weather: an outlook on coming days, the effect of rain on valence, scores from matched songs."""
+"""Studies of music and weather: an outlook on coming days, the effect of rain on valence, scores from matched songs,
+where hits start, when moods shift and why an index moved."""
 
 from __future__ import annotations
 
@@ -6,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodcast.functions import columns as C
-from moodcast.operators import charts, combine, stats, weather
+from moodcast.operators import charts, combine, levels, nearest, songs, stats, weather
+from moodcast.plans.combined import combined_from_tables
 from moodcast.session import new_work_dir
 from moodcast.sources import tables
 
@@ -72,3 +74,52 @@ def city_mood_matched_songs(spark: SparkSession, root: str, lake_root: str | Non
     return combine.score(combine.join_mood_weather(mood, own_day)).select(
         "city", "region", "date", "tracks", "matched", C.round_half_even("avg_valence", 4).alias("avg_valence"),
         C.round_half_even("cdi", 4).alias("depression_index"), "mood_category")
+
+
+def song_identities(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """One table of songs over all sources, however titles and artists are spelled there.
+
+    Each spelling is named after its song's most frequent one. The table is written to ``song_identities`` in the lake.
+    """
+    spellings = charts.song_spellings(tables.chart_entries(spark, root), tables.chart_catalog(spark, root))
+    spelled = songs.same_songs(spellings)
+    entries = F.col("spotify_entries") + F.col("lastfm_entries") + F.col("catalog_entries")
+    names = spelled.groupBy("song").agg(F.min(F.struct((-entries).alias("order"), "title", "artist")).alias("name"))
+    table = spelled.join(names, "song").select("title", "artist", F.col("name.title").alias("song_title"), F.col("name.artist").alias("song_artist"),
+                                               "spotify_entries", "lastfm_entries", "catalog_entries")
+    path = f"{(lake_root or new_work_dir(spark, 'lake')).rstrip('/')}/song_identities"
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
+def hit_origins(spark: SparkSession, root: str) -> DataFrame:
+    """Which regions chart songs before the others do, and which follow."""
+    columns = ["source", "region", "fetch_date", "track_id"]
+    return charts.hit_origins(charts.format_charts(tables.chart_entries(spark, root), source="spotify", keep=columns))
+
+
+def mood_breaks(spark: SparkSession, root: str, source: str = "lastfm", shortest: int = 7) -> DataFrame:
+    """The periods in which each city's index kept a level, and by how much it shifted between them."""
+    return levels.mood_periods(combined_from_tables(spark, root, source), shortest)
+
+
+def index_change_drivers(spark: SparkSession, root: str, source: str = "lastfm") -> DataFrame:
+    """How much of each day's move of a city's index came from the music and how much from the weather."""
+    own_day = weather.same_day_weather(tables.weather_docs(spark, root))
+    return combine.index_change_drivers(combine.join_mood_weather(_chart_valence(spark, root, source), own_day))
+
+
+def complete_city_mood(spark: SparkSession, root: str, source: str = "lastfm") -> DataFrame:
+    """Every configured city on every day its region has a chart, with the nearest city's weather where its own is missing."""
+    measures = ["is_rainy", "clouds_avg", "humidity_avg"]
+    own_day = weather.same_day_weather(tables.weather_docs(spark, root)).where("clouds_avg IS NOT NULL AND humidity_avg IS NOT NULL")
+    usable = own_day.select("city", F.col("fetch_date").alias("date"), "lat", "lon", *measures)
+    mood = _chart_valence(spark, root, source).withColumnRenamed("fetch_date", "date")
+    days = tables.city_places(spark, root).select("city", "region", "lat", "lon").join(mood, "region")
+    own = usable.select("city", "date").withColumns({"near_city": F.col("city"), "distance_km": F.lit(0.0)})
+    missing = days.select("city", "date", "lat", "lon").join(own, ["city", "date"], "left_anti")
+    near = own.union(nearest.nearest_places(missing, usable))
+    found = days.join(near, ["city", "date"], "left").withColumnRenamed("near_city", "weather_city").join(
+        usable.select(F.col("city").alias("weather_city"), "date", *measures), ["weather_city", "date"], "left")
+    return combine.score(found).select("city", "date", "region", "weather_city", "distance_km", *measures,
+                                       C.round_half_even("cdi", 4).alias("depression_index"), "mood_category")
