@@ -121,6 +121,13 @@ def t_two_sided_p(t: ColumnOrName, df: ColumnOrName) -> Column:
     return F.when(t.isNotNull() & df.isNotNull() & (df > 0), regularized_beta(x, df / 2.0, F.lit(0.5)))
 
 
+def chi_square_p(x: ColumnOrName) -> Column:
+    """p-value of a chi-square statistic with one degree of freedom; null when it is null."""
+    root = F.sqrt(col(x).cast("double") / 2.0)
+    return F.when(root.isNotNull(), F.call_function(
+        "try_reflect", F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"), root).try_cast("double"))
+
+
 def significance_stars(p: ColumnOrName) -> Column:
     """``***`` p < 0.001, ``**`` < 0.01, ``*`` < 0.05, else empty (also for null)."""
     p = col(p)

@@ -1,4 +1,4 @@
-"""Periods in which a series keeps its level: the cheapest cut into stretches around their own means."""
+"""Periods in which a series keeps its level, by the cheapest cut into stretches around their own means, and gloomy spells."""
 
 from __future__ import annotations
 
@@ -6,8 +6,11 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+#: Moods from which a day counts as gloomy.
+GLOOMY = ("Moderately Sad", "Quite Depressed", "Deeply Depressed")
 SCHEMA = "city string, first_date date, last_date date, days long, mean_index double, shift double"
 
 
@@ -58,3 +61,16 @@ def mood_periods(scores: DataFrame, shortest: int = 7) -> DataFrame:
 
     known = scores.select("city", "date", "depression_index").where("depression_index is not null")
     return known.groupBy("city").applyInPandas(cut, SCHEMA)
+
+
+def gloomy_spells(scores: DataFrame, k: int = 3) -> DataFrame:
+    """Runs of at least ``k`` consecutive gloomy dates of a city: first, ``k``-th and last date, length and highest index.
+
+    A date without a row or a mood ends a run.
+    """
+    city = Window.partitionBy("city").orderBy("date")
+    runs = scores.where(F.col("mood_category").isin(*GLOOMY)).withColumn("_run", F.date_sub("date", F.dense_rank().over(city)))
+    spells = runs.groupBy("city", "_run").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.max("depression_index").alias("peak_index"))
+    days = F.datediff("last_date", "first_date") + 1
+    return spells.where(days >= k).select("city", "first_date", F.date_add("first_date", k - 1).alias("alert_date"), "last_date",
+                                          days.alias("days"), "peak_index")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodcast.functions import columns as C
+from moodcast.operators.ranks import ranked
 
 PEARSON_MEASURES = ["temp_avg", "humidity_avg", "clouds_avg", "total_rain_3h", "wind_speed_avg",
                     "avg_valence", "avg_energy", "avg_danceability"]
@@ -209,3 +210,25 @@ def within_groups_ols(df: DataFrame, target: str, features: Sequence[str], group
     with_t = fit.withColumn("t", F.when(F.col("std_error") > 0, F.col("coefficient") / F.col("std_error")))
     return with_t.select("measure", "coefficient", "std_error", "t",
                          C.t_two_sided_p("t", F.col("n") - F.col("groups") - len(features)).alias("p"), "n", "groups")
+
+
+#: Ranks that one task goes through in order; the minima of all such stretches are a small table.
+STRETCH_BITS = 16
+
+
+def false_discovery_rate(df: DataFrame, p: str = "p", name: str = "q") -> DataFrame:
+    """``df`` with ``p`` adjusted for the number of tests (Benjamini-Hochberg) as column ``name``; null stays null.
+
+    The adjusted value is the least of ``p * tests / place`` over this and all larger p-values. Places come from a range
+    partition, and minima are carried from stretch to stretch, so no task sees the whole table.
+    """
+    tested = ranked(df.where(F.col(p).isNotNull()), F.desc(p), name="_rank")
+    tests = tested.agg(F.count(F.lit(1))).scalar()
+    placed = tested.withColumn("_raw", F.col(p) * tests / (tests - F.col("_rank") + 1)).withColumn("_stretch", F.shiftright("_rank", STRETCH_BITS))
+    least = placed.groupBy("_stretch").agg(F.min("_raw").alias("_least"))
+    earlier = Window.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    carried = least.select("_stretch", F.min("_least").over(earlier).alias("_carried"))
+    so_far = F.min("_raw").over(Window.partitionBy("_stretch").orderBy("_rank").rowsBetween(Window.unboundedPreceding, 0))
+    adjusted = placed.withColumn("_so_far", so_far).join(carried, "_stretch")
+    return adjusted.select(*df.columns, F.least("_so_far", "_carried").alias(name)).union(
+        df.where(F.col(p).isNull()).withColumn(name, F.lit(None).cast("double")))

@@ -1,5 +1,5 @@
 """Studies of music and weather: an outlook on coming days, the effect of rain on valence, scores from matched songs,
-where hits start, when moods shift and why an index moved."""
+where hits start, when moods shift, why an index moved, songs of rainy days and regions with like taste."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodcast.functions import columns as C
-from moodcast.operators import charts, combine, levels, nearest, songs, stats, weather
+from moodcast.operators import charts, combine, levels, listening, nearest, songs, stats, weather
 from moodcast.plans.combined import combined_from_tables
 from moodcast.session import new_work_dir
 from moodcast.sources import tables
@@ -123,3 +123,16 @@ def complete_city_mood(spark: SparkSession, root: str, source: str = "lastfm") -
         usable.select(F.col("city").alias("weather_city"), "date", *measures), ["weather_city", "date"], "left")
     return combine.score(found).select("city", "date", "region", "weather_city", "distance_km", *measures,
                                        C.round_half_even("cdi", 4).alias("depression_index"), "mood_category")
+
+
+def rainy_day_songs(spark: SparkSession, root: str) -> DataFrame:
+    """The songs that chart more, or less, when it rains, with p-values adjusted for the number of songs."""
+    tracks = charts.format_charts(tables.chart_entries(spark, root), source="spotify", keep=["source", "region", "fetch_date", "track_id", "name"])
+    tags = weather.region_weather_tag(tracks, weather.same_day_weather(tables.weather_docs(spark, root)))
+    return listening.rainy_day_songs(tracks, tags)
+
+
+def taste_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of regions that listen alike, and the region whose chart can best stand in for a missing one."""
+    columns = ["source", "region", "fetch_date", "track_id"]
+    return listening.taste_groups(charts.format_charts(tables.chart_entries(spark, root), source="spotify", keep=columns))
