@@ -95,7 +95,7 @@ class BytePairVocabulary:
         self.tokens = {i: token for token, i in self.ids.items()}
         self.fits = _Kept(self._may_follow)
         self.word_ids = _Kept(lambda word: tuple(self.encode_word(word)))
-        self.word_count = _Kept(lambda word: len(self.encode_word(word)))
+        self.word_count = _Kept(lambda word: self.prefix_counts(word)[-1])
 
     def _units(self, token: str) -> str:
         if self.suffix and token.endswith(self.suffix):
@@ -189,14 +189,20 @@ class BytePairVocabulary:
         return sum(1 if special is not None else sum(map(self.word_count.__getitem__, words))
                    for special, words in self.parts_of(text))
 
-    def text_prefix_counts(self, text: str) -> tuple[str, np.ndarray]:
+    def longest_within(self, text: str, budget: int) -> int:
+        """The most leading characters whose tokens, and those of all shorter prefixes, number at most ``budget``."""
+        counts = self.text_prefix_counts(text, budget)[1]
+        return int(np.argmax(counts > budget)) if (counts > budget).any() else len(counts)
+
+    def text_prefix_counts(self, text: str, budget: float = float("inf")) -> tuple[str, np.ndarray]:
         """The text as the vocabulary reads it, and the number of tokens of each of its non-empty prefixes.
 
         Words are divided as in the whole text. White space between words that has no token of its own keeps the count.
+        Both may end after the first word or special token that exceeds ``budget``.
         """
         read, counts, before = [], [], 0
         for part in self.split_special.split(text) if self.special else [text]:
-            if not part:
+            if not part or before > budget:
                 continue
             if part in self.special:
                 read.append(part)
@@ -211,6 +217,9 @@ class BytePairVocabulary:
                 at = start + len(word)
                 here[start:at] = before + np.array(self.prefix_counts(word))
                 before = int(here[at - 1])
+                if before > budget:
+                    part, here = part[:at], here[:at]
+                    break
             here[at:] = before
             read.append(part)
             counts.append(here)

@@ -79,8 +79,9 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def token_budgets(spark: SparkSession, tables: str) -> DataFrame:
-    """The number of tokens of every document and whether it exceeds 2,048."""
-    return count_tokens(_table(spark, tables, "documents"), vocabulary_file("word_bpe_49k.json")).withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+    """The number of tokens of every document, whether it exceeds 2,048, and where to cut it then."""
+    counted = count_tokens(_table(spark, tables, "documents"), vocabulary_file("word_bpe_49k.json"), TOKEN_LIMIT)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"), "n_within")
 
 
 def similar_text_classes(spark: SparkSession, tables: str) -> DataFrame:

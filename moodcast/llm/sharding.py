@@ -4,6 +4,9 @@ Groups keep a fixed order, that of a hash of their key, and a shard is a contigu
 capacity for which a greedy pass fills no more than the wanted number of shards is found by binary search, and the
 greedy cuts at that capacity are the shards' borders.
 
+Groups larger than a fair share get shards of their own, and the search shares out the rest among the other shards.
+Other large groups are spread over the order so that about enough small ones stand between them to fill up their shards.
+
 The search never sees the groups themselves. It works on sums over blocks of the order, of which there is a fixed
 number at first. Greedy passes that assume the most and the least about the inside of a block bound the capacity, and
 the blocks where a cut may fall are divided further until the bounds meet. Each round is one aggregation, and what
@@ -22,6 +25,8 @@ from moodcast.llm.staging import stage
 
 #: Bits of the 63-bit order that name a block at first, and bits by which a block is divided.
 FIRST_BITS, MORE_BITS, ALL_BITS = 12, 4, 63
+#: Groups over one part in so many of a fair share count as large; there are fewer than that for each shard.
+LARGE = 8
 #: Parts in which the rows of each shard are numbered.
 PARTS = 512
 
@@ -88,21 +93,42 @@ def shard_borders(rows: DataFrame, shards: int) -> list[int]:
     return []
 
 
+def large_groups(rows: DataFrame, shards: int) -> tuple[list[int], dict[int, int]]:
+    """Places of the groups that need a shard of their own, and old and new places of other large ones."""
+    sizes = rows.groupBy("place").agg(F.sum("size").alias("size"))
+    top = sizes.orderBy(F.desc("size"), "place").limit(LARGE * shards).collect()
+    rest, own = sizes.agg(F.sum("size")).first()[0] or 0, 0
+    while own < len(top) and top[own]["size"] * (shards - own) > rest:
+        rest -= top[own]["size"]
+        own += 1
+    share = rest / (shards - own)
+    large = [r for r in top[own:] if r["size"] * LARGE > share]
+    gaps = [share - r["size"] for r in large]
+    room = max(rest - sum(r["size"] for r in large), sum(gaps), 1)
+    starts = [int(before / room * (1 << (ALL_BITS - 1))) * 2 for before in accumulate(gaps, initial=0)]
+    return [r["place"] for r in top[:own]], {r["place"]: start + i for i, (r, start) in enumerate(zip(large, starts, strict=False))}
+
+
 def balanced_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text", extra_bytes: int = 16) -> DataFrame:
     """``doc_id, size, text_crc32, shard, slot`` for every row; rows with equal texts share a shard.
 
-    A row's size is the UTF-8 length of its text (null: none) plus ``extra_bytes``. No cut of the same order into as
-    many shards has a smaller largest shard. Shards count from 0, and slots from 0 within each without gaps. A group
-    larger than a fair share has a shard of its own size, so later shards can be empty; null texts are one group, apart
-    from that of empty ones. An empty table gives an empty result. Other columns are not read.
+    A row's size is the UTF-8 length of its text (null: none) plus ``extra_bytes``. Groups larger than a fair share of
+    what larger ones leave have the first shards to themselves. For the others, no cut of the same order into as many
+    shards has a smaller largest shard. Shards count from 0, and slots from 0 within each without gaps. With fewer groups
+    than shards some stay empty; null texts are one group, apart from that of empty ones. An empty table gives an empty
+    result. Other columns are not read.
     """
     text = F.col(text_col)
     rows = stage(docs.select(
         F.col(id_col).alias("doc_id"), (F.coalesce(F.octet_length(text), F.lit(0)) + extra_bytes).cast("long").alias("size"),
         F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"), order_of(text).alias("place")), "shard-sizes")
-    borders = shard_borders(rows, shards)
-    shard = F.lit(0)
-    for border in borders:
+    own, large = large_groups(rows, shards)
+    moved = [*((place, -1 - i) for i, place in enumerate(own)), *large.items()]  # at most LARGE for each shard
+    pairs = F.array(*(F.struct(F.lit(old).cast("long").alias("place"), F.lit(new).cast("long").alias("moved")) for old, new in moved))
+    listed = rows.sparkSession.range(1).select(F.inline(pairs.cast("array<struct<place:long,moved:long>>")))
+    rows = rows.join(F.broadcast(listed), "place", "left").withColumn("place", F.coalesce("moved", "place")).drop("moved")
+    shard = F.when(F.col("place") < 0, -1 - F.col("place")).otherwise(len(own))
+    for border in shard_borders(rows.where("place >= 0"), shards - len(own)):
         shard = shard + (F.col("place") > border).cast("int")
     placed = rows.select("doc_id", "size", "text_crc32", shard.cast("int").alias("shard"), "place")
     return _numbered(placed).drop("place")

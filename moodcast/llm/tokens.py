@@ -70,8 +70,13 @@ def decode_ids(tokens: DataFrame, vocabulary_path: str, ids_col: str = "token_id
     return rows.mapInArrow(decode, T.StructType([*rows.schema.fields, T.StructField("decoded", T.StringType())]))
 
 
-def count_tokens(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of every text; a null text counts as an empty one."""
+def count_tokens(docs: DataFrame, vocabulary_path: str, budget: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id``, ``n_bytes`` (UTF-8), ``n_tokens`` and ``n_within`` of every text; a null text counts as an empty one.
+
+    ``n_within`` is where to cut a text that needs more than ``budget`` tokens: the most leading characters, of the text as
+    the vocabulary reads it, that need no more. It is null for texts within the budget. Both numbers are read from the
+    counts of all prefixes, which are kept for each word and so need no second encoding.
+    """
     definition = Path(vocabulary_path).read_text(encoding="utf-8")
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text"))
@@ -79,11 +84,15 @@ def count_tokens(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id",
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(definition)
         for batch in batches:
-            counts = [words.count(text) for part in text_slices(batch.column("text")) for text in part.to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"), pa.array(counts, pa.int64())],
-                                             ["doc_id", "n_bytes", "n_tokens"])
+            counts, cuts = [], []
+            for part in text_slices(batch.column("text")):
+                for text in part.to_pylist():
+                    counts.append(words.count(text))
+                    cuts.append(words.longest_within(text, budget) if counts[-1] > budget else None)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"), pa.array(counts, pa.int64()), pa.array(cuts, pa.int64())],
+                                             ["doc_id", "n_bytes", "n_tokens", "n_within"])
 
-    return rows.mapInArrow(count, T.StructType([*rows.schema.fields[:2], T.StructField("n_tokens", T.LongType())]))
+    return rows.mapInArrow(count, T.StructType([*rows.schema.fields[:2], T.StructField("n_tokens", T.LongType()), T.StructField("n_within", T.LongType())]))
 
 
 def prefix_token_counts(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -27,7 +27,7 @@ def test_ids_and_counts_equal_the_library(docs, vocabulary_folder, name):
     table = docs([*enumerate(texts), (len(texts), None)])
     ids = {r.doc_id: r.token_ids for r in encode_texts(table, path).collect()}
     assert [ids[i] for i in range(len(texts))] == expected and ids[len(texts)] == []
-    counts = {r.doc_id: (r.n_bytes, r.n_tokens) for r in count_tokens(table, path).collect()}
+    counts = {r.doc_id: (r.n_bytes, r.n_tokens) for r in count_tokens(table, path, 9).collect()}
     assert [counts[i] for i in range(len(texts))] == [(len(t.encode()), len(e)) for t, e in zip(texts, expected, strict=True)]
 
 
@@ -47,6 +47,14 @@ def test_prefix_counts_answer_budget_questions(docs, vocabulary_folder):
     assert row.fits == next(i for i, n in enumerate(exact) if n > 4)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_cuts_equal_those_from_all_prefixes(docs, vocabulary_folder, name):
+    path, table = f"{vocabulary_folder}/{name}", docs(list(enumerate(_texts())))
+    cuts = {r.doc_id: r.n_within for r in count_tokens(table, path, 9).where("n_tokens > 9").collect()}
+    exact = {r.doc_id: r.n for r in prefix_token_counts(table, path).select("doc_id", longest_within(F.col("counts"), 9).alias("n")).collect()}
+    assert len(cuts) > 200 and all(exact[i] == n for i, n in cuts.items())
+
+
 def test_archives_of_both_versions_convert(spark, scratch_dir):
     page = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + b"<p>made up page</p>" * 10
     short = b"HTTP/1.1 200 OK\r\n\r\nshort\n\nWARC/1.0\r\n"
