@@ -95,7 +95,7 @@ class BytePairVocabulary:
         self.tokens = {i: token for token, i in self.ids.items()}
         self.fits = _Kept(self._may_follow)
         self.word_ids = _Kept(lambda word: tuple(self.encode_word(word)))
-        self.word_count = _Kept(lambda word: self.prefix_counts(word)[-1])
+        self.word_count = _Kept(self.count_word)
 
     def _units(self, token: str) -> str:
         if self.suffix and token.endswith(self.suffix):
@@ -144,6 +144,15 @@ class BytePairVocabulary:
             end -= len(self.tokens[last[end]])
         return found[::-1]
 
+    def count_word(self, word: str) -> int:
+        """The number of tokens of ``word``: the last of the counts up to each place inside it."""
+        units, count = self._word_units(word), [0]
+        if self.suffix:
+            units = units[:-1] + chr(ord(units[-1]) + _LAST)
+        for end, token in enumerate(self._last_tokens(units), 1):
+            count.append(count[end - len(self.tokens[token])] + 1)
+        return count[-1]
+
     def prefix_counts(self, word: str) -> list[int]:
         """The number of tokens of each non-empty prefix of ``word``, taken as a word of its own."""
         units = self._word_units(word)
@@ -190,19 +199,37 @@ class BytePairVocabulary:
                    for special, words in self.parts_of(text))
 
     def longest_within(self, text: str, budget: int) -> int:
-        """The most leading characters whose tokens, and those of all shorter prefixes, number at most ``budget``."""
-        counts = self.text_prefix_counts(text, budget)[1]
-        return int(np.argmax(counts > budget)) if (counts > budget).any() else len(counts)
+        """The most leading characters whose tokens, and those of all shorter prefixes, number at most ``budget``.
 
-    def text_prefix_counts(self, text: str, budget: float = float("inf")) -> tuple[str, np.ndarray]:
+        Only words that may cross the budget are looked at by prefix; a character has at most four tokens.
+        """
+        count = before = 0
+        for part in self.split_special.split(text) if self.special else [text]:
+            if part in self.special:
+                if count == budget:
+                    return before + len(part) - 1
+                count += 1
+            elif part:
+                part, at = self.normalise(part), 0
+                for word in self.find(part):
+                    at = part.index(word, at)
+                    if count + 4 * len(word) > budget:
+                        for length, tokens in enumerate(self.prefix_counts(word)):
+                            if count + tokens > budget:
+                                return before + at + length
+                    count += self.word_count[word]
+                    at += len(word)
+            before += len(part)
+        return before
+
+    def text_prefix_counts(self, text: str) -> tuple[str, np.ndarray]:
         """The text as the vocabulary reads it, and the number of tokens of each of its non-empty prefixes.
 
         Words are divided as in the whole text. White space between words that has no token of its own keeps the count.
-        Both may end after the first word or special token that exceeds ``budget``.
         """
         read, counts, before = [], [], 0
         for part in self.split_special.split(text) if self.special else [text]:
-            if not part or before > budget:
+            if not part:
                 continue
             if part in self.special:
                 read.append(part)
@@ -217,9 +244,6 @@ class BytePairVocabulary:
                 at = start + len(word)
                 here[start:at] = before + np.array(self.prefix_counts(word))
                 before = int(here[at - 1])
-                if before > budget:
-                    part, here = part[:at], here[:at]
-                    break
             here[at:] = before
             read.append(part)
             counts.append(here)
