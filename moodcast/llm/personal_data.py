@@ -49,8 +49,6 @@ TRUE_VALUES = ("ann.lee@example.org", "bob@mail.example.com", "192.0.2.7", "198.
                "+49 30 1234 5678", "+1 (407) 555-0123", "+44 20 7946 0123")
 FALSE_VALUES = ("3 @ 5.00", "12 @ 1.5", "1, 2, 300, 4", "700, 15, 20, 900", "10. 20. 300. 40", "1234 5678 9012 3456", "1000 2000 3000", "1000 2000 3000 4000",
                 "100 200 300", "10 20 30 40", "2026-01-02", "31.12.2026", "12/31/2026")
-#: One text in so many is looked at for spans to learn from.
-SAMPLE_SHARE = 4
 #: The precision that added spans of each kind need in the held-out half, if true and false proposals were equally many.
 PRECISION = 0.9
 #: How many of the false proposals pass a kind's check by chance, where that is known: one number in ten has a right check digit.
@@ -108,10 +106,9 @@ def _written(kind: str) -> Column:
 
 
 def _examples(docs: DataFrame, text_col: str) -> DataFrame:
-    """Distinct true and false examples with their weights; each kind's true and false ones weigh the same."""
-    sample = docs.select(F.col(text_col).alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(SAMPLE_SHARE)) == 0)
+    """Distinct true and false examples of all texts with their weights; each kind's true and false ones weigh the same."""
     invented = [(f"{lead}{value}",) for values, leads in ((TRUE_VALUES, LEADS + CUE_LEADS), (FALSE_VALUES, LEADS)) for value in values for lead in leads]
-    spans = _candidates(sample.union(docs.sparkSession.createDataFrame(invented, "text string")), "text")
+    spans = _candidates(docs.select(F.col(text_col).alias("text")).union(docs.sparkSession.createDataFrame(invented, "text string")), "text")
     labelled = spans.select(F.explode(F.concat(
         F.transform("_base", lambda s: F.struct(s.alias("s"), F.lit(1).alias("label"))),
         F.transform(F.filter("_other", lambda s: s["valid"] == 0), lambda s: F.struct(s.alias("s"), F.lit(0).alias("label"))))).alias("x"))
