@@ -163,6 +163,18 @@ def test_replicate_counts_match_and_rerun_is_stable(spark, sf001, scratch_dir):
     assert sorted(map(tuple, again)) == sorted(map(tuple, first))
 
 
+def test_charts_move_once_and_are_stored_small(spark, sf001, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from moodcast.sources import tables
+
+    docs = lake.nest_charts(tables.chart_entries(spark, sf001))
+    assert docs._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    lake_jobs.land_charts(spark, sf001, scratch_dir)
+    stored = lake.lake_manifest(spark, f"{scratch_dir}/raw/charts").agg(F.sum("size")).first()[0]
+    assert 2 * stored < docs.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+
+
 def test_raw_round_trip_restores_entries(spark, sf001, scratch_dir):
     from moodcast.operators import charts
     from moodcast.sources import tables
