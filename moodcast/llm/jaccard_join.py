@@ -182,9 +182,10 @@ def _blocks(sets: DataFrame, apart: DataFrame, percent: int) -> DataFrame:
     each once however many entries they share, in blocks that different tasks take.
     """
     many = apart.where(F.col("times") > FEW)
-    ties = many.join(many.groupBy("key").agg(F.min("node").alias("low")), "key").select("node", "low").distinct()
-    family = connected_components(ties).withColumnRenamed("component", "family")
-    members = stage(many.select("node", "component").distinct().join(family, "node"), "families")
+    held = many.select("key", "component").distinct()  # sets of one component are tied already
+    ties = held.join(held.groupBy("key").agg(F.min("component").alias("low")), "key").where("component != low").select("component", "low").distinct()
+    family = connected_components(ties).select(F.col("node").alias("component"), F.col("component").alias("family"))
+    members = stage(many.select("node", "component").distinct().join(family, "component"), "families")
     sizes = members.groupBy("family", "component").agg(F.count("*").alias("n_sets")).groupBy("family").agg(
         F.max_by("component", F.struct("n_sets", "component")).alias("main"), F.max("n_sets").alias("n_main"), F.sum("n_sets").alias("n_all"))
     down, across = F.ceil((F.col("n_all") - F.col("n_main")) / BLOCK).alias("down"), F.ceil(F.col("n_all") / BLOCK).alias("across")

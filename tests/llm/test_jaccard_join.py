@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from moodcast.llm import jaccard_join
-from moodcast.llm.jaccard_join import index_keys, least_difference, parity_map, similar_texts
+from moodcast.llm.jaccard_join import connected_components, index_keys, least_difference, parity_map, similar_texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -83,3 +83,13 @@ def test_similar_sets_share_a_key_and_parity_never_exceeds_the_difference(monkey
 
 def test_empty_table(docs):
     assert similar_texts(docs([])).count() == 0
+
+
+def test_families_are_tied_by_component(spark, monkeypatch):
+    """A thousand sets in two components that share an index entry need one tie."""
+    ties = []
+    monkeypatch.setattr(jaccard_join, "connected_components", lambda links: ties.append(links.count()) or connected_components(links))
+    sets = spark.range(1000).selectExpr("id AS node", "10L AS n", "unhex('0000000000000000') AS parity")
+    apart = sets.selectExpr("node", "n", "7L AS key", "1000L AS times", "IF(node < 998, 0L, 998L) AS component")
+    pairs = {tuple(r) for r in jaccard_join._blocks(sets, apart, 85).collect()}
+    assert ties == [1] and pairs == {(a, b) for a in range(998) for b in (998, 999)}
