@@ -14,15 +14,15 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from array import array
 from collections.abc import Iterable
-from itertools import chain
 
 import ahocorasick
 import numpy as np
 import regex
 
-#: Words, and pairs of tokens, whose results a task keeps.
-MOST_KEPT = 700_000
+#: Words, and pairs of tokens, whose results a Python process keeps. Rarer ones that come later are worked out again.
+MOST_KEPT = 1 << 18
 
 # Patterns that split text into words, as the two kinds of vocabulary files define them.
 BYTE_LEVEL_WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -94,7 +94,7 @@ class BytePairVocabulary:
             self.bytes[i] = text + b" " if token and ord(token[-1]) >= _LAST else text
         self.tokens = {i: token for token, i in self.ids.items()}
         self.fits = _Kept(self._may_follow)
-        self.word_ids = _Kept(lambda word: tuple(self.encode_word(word)))
+        self.word_ids = _Kept(lambda word: array("i", self.encode_word(word)).tobytes())
         self.word_count = _Kept(self.count_word)
 
     def _units(self, token: str) -> str:
@@ -191,7 +191,7 @@ class BytePairVocabulary:
         found = []
         for special, words in self.parts_of(text):
             found.append(np.array([special], np.int32) if special is not None else
-                         np.fromiter(chain.from_iterable(map(self.word_ids.__getitem__, words)), np.int32))
+                         np.frombuffer(b"".join(map(self.word_ids.__getitem__, words)), np.int32))
         return np.concatenate(found) if found else np.empty(0, np.int32)
 
     def count(self, text: str) -> int:

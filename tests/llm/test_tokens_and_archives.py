@@ -2,13 +2,17 @@
 
 import gzip
 import hashlib
+import itertools
 import random
+import string
+import sys
 
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from moodcast.llm.archives import convert_arcs, read_warcs
+from moodcast.llm.bpe import BytePairVocabulary
 from moodcast.llm.tokens import count_tokens, decode_ids, encode_texts, longest_within, prefix_token_counts, tokens_upto
 
 ODD = ["", " ", "a" * 3000, "<|endoftext|> b<|endoftext|>", "WE'RE  we'll\n\n x", "ΣΑΣ İé ﬁ 中文 🙂​\x85", " " * 300 + "x", "the" * 200]
@@ -55,6 +59,13 @@ def test_cuts_equal_those_from_all_prefixes(docs, vocabulary_folder, name):
     assert len(cuts) > 200 and all(exact[i] == n for i, n in cuts.items())
 
 
+def test_kept_words_take_bounded_memory(vocabulary_folder):
+    with open(f"{vocabulary_folder}/byte_bpe_50k.json", encoding="utf-8") as file:
+        words = BytePairVocabulary(file.read())
+    words.encode(" ".join(map("".join, itertools.product(string.ascii_lowercase, repeat=4))))
+    assert sys.getsizeof(words.word_ids) + sum(sys.getsizeof(k) + sys.getsizeof(v) for k, v in words.word_ids.items()) < 50e6
+
+
 def test_archives_of_both_versions_convert(spark, scratch_dir):
     page = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + b"<p>made up page</p>" * 10
     short = b"HTTP/1.1 200 OK\r\n\r\nshort\n\nWARC/1.0\r\n"
