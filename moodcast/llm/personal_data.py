@@ -4,7 +4,8 @@ Addresses, numbers and cards in their common notations, with valid digits, alway
 patterns also propose other notations, which overlap and are often wrong. Gradient-boosted trees learn from format
 and context to tell them apart: true examples are the corpus's base spans rewritten in those notations, false ones are
 proposals that a check disproves, and a few invented texts give every kind some of both. A proposal that no check
-disproves is taken if proposals of its kind with such a score are precise enough in the held-out half.
+disproves is taken if proposals of its kind with such a score are precise enough in the held-out half. Each half of the
+examples is held out once, so that every example both teaches and tests; what either trees take is taken.
 """
 
 from __future__ import annotations
@@ -118,16 +119,15 @@ def _examples(docs: DataFrame, text_col: str) -> DataFrame:
 
     written = labelled.select("x", F.explode(by_kind(_written)).alias("written")).withColumn("text", F.concat("x.s.before", "written"))
     found = written.select("x.label", F.get(F.reverse(by_kind(lambda kind: _found(F.col("text"), kind, WIDE[kind]))), F.lit(0)).alias("s")).where("s.valid = label")
-    held_out = (F.pmod(F.xxhash64("s.before", "s.value"), F.lit(2)) == 0).alias("held_out")
-    counted = found.groupBy(*(F.col(f"s.{f}").alias(f) for f in ("kind", *FEATURES)), "label", held_out).count()
-    return stage(counted.withColumn("weight", F.col("count") / F.sum("count").over(Window.partitionBy("kind", "label", "held_out"))), "examples")
+    half = F.pmod(F.xxhash64("s.before", "s.value"), F.lit(2)).alias("half")
+    counted = found.groupBy(*(F.col(f"s.{f}").alias(f) for f in ("kind", *FEATURES)), "label", half).count()
+    return stage(counted.withColumn("weight", F.col("count") / F.sum("count").over(Window.partitionBy("kind", "label", "half"))), "examples")
 
 
-def learn_to_select(docs: DataFrame, text_col: str = "text") -> str:
-    """SQL that is true for spans ``s`` to take besides the base spans."""
-    examples = _examples(docs, text_col)
-    model = fit(GBTClassifier(maxDepth=4, maxIter=10, seed=1, weightCol="weight"), examples.where("not held_out"), list(FEATURES))
-    scored = examples.where("held_out").withColumn("score", F.expr(score_sql(model, list(FEATURES))))
+def _selection(learnt: DataFrame, held_out: DataFrame) -> str:
+    """SQL that is true for spans ``s`` that trees take which learn from one half of the examples and are tested on the other."""
+    model = fit(GBTClassifier(maxDepth=4, maxIter=10, seed=1, weightCol="weight"), learnt, list(FEATURES))
+    scored = held_out.withColumn("score", F.expr(score_sql(model, list(FEATURES))))
     shares = scored.groupBy("kind", "score").agg(F.sum(F.col("weight") * F.col("label")).alias("true"), F.sum(F.col("weight") * (1 - F.col("label"))).alias("false"))
     least, sums = {}, {kind: [0.0, 0.0] for kind in KINDS}
     for r in shares.orderBy(F.desc("score")).collect():
@@ -137,7 +137,14 @@ def learn_to_select(docs: DataFrame, text_col: str = "text") -> str:
         if so_far[0] and so_far[0] >= PRECISION * sum(so_far):
             least[r["kind"]] = r["score"]
     cases = " ".join(f"WHEN s.kind = '{kind}' THEN {score!r}D" for kind, score in least.items())
-    return f"s.valid = 1 AND ({score_sql(model, [f's.{f}' for f in FEATURES])}) >= CASE {cases} ELSE double('inf') END" if cases else "false"
+    return f"({score_sql(model, [f's.{f}' for f in FEATURES])}) >= CASE {cases} ELSE double('inf') END" if cases else "false"
+
+
+def learn_to_select(docs: DataFrame, text_col: str = "text") -> str:
+    """SQL that is true for spans ``s`` to take besides the base spans."""
+    examples = _examples(docs, text_col)
+    first, second = (examples.where(f"half = {half}") for half in (0, 1))
+    return f"s.valid = 1 AND ({_selection(second, first)} OR {_selection(first, second)})"
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
