@@ -16,6 +16,7 @@ import json
 import unicodedata
 from array import array
 from collections.abc import Iterable
+from functools import cached_property
 
 import ahocorasick
 import numpy as np
@@ -72,62 +73,68 @@ class BytePairVocabulary:
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
 
         self.ids = {self._units(token): i for token, i in model["vocab"].items()}
-        merges = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
-        self.rank, self.parts = {}, {}
-        for rank, (left, right) in enumerate(merges):
-            pair = (self._units(left), self._units(right))
-            self.rank[pair] = rank
-            self.parts.setdefault(pair[0] + pair[1], (rank, pair))
-        self.longest = max(map(len, self.ids))
-        self.automaton = ahocorasick.Automaton()
-        for token in self.ids:
-            if len(token) == 1 or token in self.parts:
-                self.automaton.add_word(token, (len(token), self.ids[token]))
+        self.lengths = {i: len(token) for token, i in self.ids.items()}
+        # Merges by token id, not by text: every Python process holds them. ``made_at`` is the rank of a token's first merge.
+        none = array("i", [-1]) * (max(self.lengths) + 1)
+        self.rank, self.made_at, self.halves = {}, none[:], (none[:], none[:])
+        for rank, merge in enumerate(model["merges"]):
+            left, right = map(self._units, merge if isinstance(merge, list) else merge.split(" "))
+            pair, whole = (self.ids[left], self.ids[right]), self.ids[left + right]
+            self.rank[pair[0] << 32 | pair[1]] = rank
+            if self.made_at[whole] < 0:
+                self.made_at[whole], self.halves[0][whole], self.halves[1][whole] = rank, *pair
+        self.longest = max(self.lengths.values())
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for token, i in self.ids.items():
+            if len(token) == 1 or self.made_at[i] >= 0:
+                self.automaton.add_word(token, i)
         self.automaton.make_automaton()
 
-        characters = byte_characters()
-        self.to_units = {b: c for b, c in enumerate(characters)}
-        byte = {c: b for b, c in enumerate(characters)}
-        self.bytes = {i: t.encode() for t, i in self.special.items()}
-        for token, i in self.ids.items():
-            text = bytes(byte[chr(ord(c) % _LAST)] for c in token)
-            self.bytes[i] = text + b" " if token and ord(token[-1]) >= _LAST else text
-        self.tokens = {i: token for token, i in self.ids.items()}
+        self.to_units = dict(enumerate(byte_characters()))
         self.fits = _Kept(self._may_follow)
         self.word_ids = _Kept(lambda word: array("i", self.encode_word(word)).tobytes())
         self.word_count = _Kept(self.count_word)
 
+    @cached_property
+    def bytes(self) -> dict[int, bytes]:
+        """What each id decodes to."""
+        byte = {c: b for b, c in self.to_units.items()}
+        found = {i: t.encode() for t, i in self.special.items()}
+        for token, i in self.ids.items():
+            text = bytes(byte[chr(ord(c) % _LAST)] for c in token)
+            found[i] = text + b" " if token and ord(token[-1]) >= _LAST else text
+        return found
+
     def _units(self, token: str) -> str:
         if self.suffix and token.endswith(self.suffix):
             token = token[: -len(self.suffix)]
             return token[:-1] + chr(ord(token[-1]) + _LAST)
         return token
 
-    def _outer(self, token: str, side: int) -> Iterable[tuple[str, float]]:
+    def _outer(self, token: int, side: int) -> Iterable[tuple[int, float]]:
         """The parts that were outermost while the token grew, each with the rank at which it was taken in."""
         until = float("inf")
         while True:
             yield token, until
-            if token not in self.parts:
+            if self.made_at[token] < 0:
                 return
-            until, pair = self.parts[token]
-            token = pair[side]
+            until, token = self.made_at[token], self.halves[side][token]
 
     def _may_follow(self, pair: int) -> bool:
-        first, second = self.tokens[pair >> 32], self.tokens[pair & 0xFFFFFFFF]
+        first, second = pair >> 32, pair & 0xFFFFFFFF
         after = list(self._outer(second, 0))
         for left, left_until in self._outer(first, 1):
             for right, right_until in after:
-                rank = self.rank.get((left, right))
+                rank = self.rank.get(left << 32 | right)
                 if rank is not None and rank < left_until and rank <= right_until:
                     return False
         return True
 
     def _last_tokens(self, units: str) -> list[int]:
         """The last token of every non-empty prefix, by the position of its last character."""
-        last, fits = [-1] * len(units), self.fits
-        for end, (length, token) in self.automaton.iter(units):
-            if last[end] < 0 and (length > end or fits[last[end - length] << 32 | token]):
+        last, fits, lengths = [-1] * len(units), self.fits, self.lengths
+        for end, token in self.automaton.iter(units):
+            if last[end] < 0 and (lengths[token] > end or fits[last[end - lengths[token]] << 32 | token]):
                 last[end] = token
         return last
 
@@ -141,7 +148,7 @@ class BytePairVocabulary:
         last, found, end = self._last_tokens(units), [], len(units) - 1
         while end >= 0:
             found.append(last[end])
-            end -= len(self.tokens[last[end]])
+            end -= self.lengths[last[end]]
         return found[::-1]
 
     def count_word(self, word: str) -> int:
@@ -150,7 +157,7 @@ class BytePairVocabulary:
         if self.suffix:
             units = units[:-1] + chr(ord(units[-1]) + _LAST)
         for end, token in enumerate(self._last_tokens(units), 1):
-            count.append(count[end - len(self.tokens[token])] + 1)
+            count.append(count[end - self.lengths[token]] + 1)
         return count[-1]
 
     def prefix_counts(self, word: str) -> list[int]:
@@ -159,7 +166,7 @@ class BytePairVocabulary:
         ends = np.cumsum([len(c.encode("utf-8", "surrogatepass")) for c in word]).tolist()
         last, count = self._last_tokens(units), [0]
         for end, token in enumerate(last, 1):
-            count.append(count[end - len(self.tokens[token])] + 1)
+            count.append(count[end - self.lengths[token]] + 1)
         if not self.suffix:
             return [count[end] for end in ends]
         return [next(count[start] + 1 for start in range(max(0, end - self.longest), end)

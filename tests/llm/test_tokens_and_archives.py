@@ -6,6 +6,7 @@ import itertools
 import random
 import string
 import sys
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +67,18 @@ def test_kept_words_take_bounded_memory(vocabulary_folder):
     assert sys.getsizeof(words.word_ids) + sum(sys.getsizeof(k) + sys.getsizeof(v) for k, v in words.word_ids.items()) < 50e6
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_vocabulary_takes_little_memory(vocabulary_folder, name):
+    with open(f"{vocabulary_folder}/{name}", encoding="utf-8") as file:
+        definition = file.read()
+    tracemalloc.start()
+    try:
+        words = BytePairVocabulary(definition)
+        assert len(words.encode("some words")) and tracemalloc.get_traced_memory()[0] < 25e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_archives_of_both_versions_convert(spark, scratch_dir):
     page = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + b"<p>made up page</p>" * 10
     short = b"HTTP/1.1 200 OK\r\n\r\nshort\n\nWARC/1.0\r\n"
